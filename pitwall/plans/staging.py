@@ -138,22 +138,23 @@ def clean_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     )
 
 
-# Ranking of copies of one race entry: most points, then most laps (NULL as 0), then lowest id.
-RESULT_RANKING = (
-    F.coalesce(col("race_points"), F.lit(0)).desc(),
-    F.coalesce(col("race_laps_completed"), F.lit(0)).desc(),
-    col("race_result_id").asc(),
-)
+def result_ranking() -> tuple:
+    """Ranking of copies of one race entry: most points, then most laps (NULL as 0), then lowest id."""
+    return (
+        F.coalesce(col("race_points"), F.lit(0)).desc(),
+        F.coalesce(col("race_laps_completed"), F.lit(0)).desc(),
+        col("race_result_id").asc(),
+    )
 
 
 def stg_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     """Race results: typed, fastest laps checked against laps, one row per race and driver.
 
-    Copies of an entry are ranked by ``RESULT_RANKING``; the winner keeps the
+    Copies of an entry are ranked by ``result_ranking()``; the winner keeps the
     number of copies in ``duplicate_race_result_count``. The output is hash
     partitioned on ``(race_id, driver_id)``, the grain every later join uses.
     """
-    return keep_best_row(clean_results(raw, pad_fraction), ["race_id", "driver_id"], RESULT_RANKING,
+    return keep_best_row(clean_results(raw, pad_fraction), ["race_id", "driver_id"], result_ranking(),
                          count_col="duplicate_race_result_count")
 
 
