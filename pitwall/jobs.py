@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import marts
+from pitwall.plans import logic_checks, marts, quality, rules
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
-from pitwall.sources import read_source
+from pitwall.sources import freshness, read_source, read_sources
 
 
 def _models(spark: SparkSession, raw_dir: str) -> RaceModels:
@@ -193,4 +193,63 @@ def driver_racecraft_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.mart_driver_racecraft(m.results_only_fact, m.dim_drivers, m.dim_seasons)
 
 
+# ---------------------------------------------------------------- sources and quality
+
+def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Age of each raw table's newest row against the fixed reference time, graded pass / warn / error."""
+    return freshness.source_freshness(read_sources(spark, raw_dir), DEFAULT_AS_OF)
+
+
+def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Declared not-null, unique and referential checks on every raw table."""
+    return quality.source_tests(read_sources(spark, raw_dir))
+
+
+def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All declared checks and business rules over every built table, graded by severity."""
+    return quality.quality_report(_models(spark, raw_dir))
+
+
+def _rule(fn):
+    def job(spark: SparkSession, raw_dir: str) -> DataFrame:
+        return fn(_models(spark, raw_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+rule_negative_points = _rule(rules.rule_negative_points)
+rule_driver_standings_size = _rule(rules.rule_driver_standings_size)
+rule_driver_standings_grain = _rule(rules.rule_driver_standings_grain)
+rule_driver_missing_laps = _rule(rules.rule_driver_missing_laps)
+rule_lap_grain = _rule(rules.rule_lap_grain)
+rule_pit_stop_grain = _rule(rules.rule_pit_stop_grain)
+rule_qualifying_progression = _rule(rules.rule_qualifying_progression)
+rule_qualifying_grain = _rule(rules.rule_qualifying_grain)
+rule_season_round_grain = _rule(rules.rule_season_round_grain)
+rule_race_year_known = _rule(rules.rule_race_year_known)
+rule_results_grain = _rule(rules.rule_results_grain)
+rule_results_size = _rule(rules.rule_results_size)
+rule_fastest_lap_has_time = _rule(rules.rule_fastest_lap_has_time)
+rule_lap_counts_agree = _rule(rules.rule_lap_counts_agree)
+rule_no_large_mismatch = _rule(rules.rule_no_large_mismatch)
+rule_lap_rollup_ranges = _rule(rules.rule_lap_rollup_ranges)
+rule_sprint_grain = _rule(rules.rule_sprint_grain)
+rule_sprint_size = _rule(rules.rule_sprint_size)
+rule_sprint_fastest_lap_has_time = _rule(rules.rule_sprint_fastest_lap_has_time)
+rule_pit_count_reconciles = _rule(rules.rule_pit_count_reconciles)
+rule_pit_duration_ranges = _rule(rules.rule_pit_duration_ranges)
+rule_pit_lap_bounds = _rule(rules.rule_pit_lap_bounds)
+rule_fact_keys_complete = _rule(rules.rule_fact_keys_complete)
+rule_fact_finished = _rule(rules.rule_fact_finished)
+rule_fact_grain = _rule(rules.rule_fact_grain)
+rule_status_exists_in = _rule(rules.rule_status_exists_in)
+flag_consistency_checks = _rule(logic_checks.flag_consistency_checks)
+qualifying_logic_checks = _rule(logic_checks.qualifying_logic_checks)
+dimension_logic_checks = _rule(logic_checks.dimension_logic_checks)
+status_dimension_checks = _rule(logic_checks.status_dimension_checks)
+fact_outcome_check = _rule(logic_checks.fact_outcome_check)
+mart_consistency_checks = _rule(logic_checks.mart_consistency_checks)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["DEFAULT_AS_OF"]
