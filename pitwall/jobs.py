@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import logic_checks, marts, quality, rules
+from pitwall.plans import build, logic_checks, marts, quality, rules
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
+from pitwall.sources.scratch import work_folder
 
 
 def _models(spark: SparkSession, raw_dir: str) -> RaceModels:
@@ -210,6 +211,16 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.quality_report(_models(spark, raw_dir))
 
 
+def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+               loaded_at=DEFAULT_AS_OF) -> DataFrame:
+    """Build and store every table from the whole raw tables; returns the audit rows appended.
+
+    Without ``warehouse_dir`` the tables go to a new folder under the
+    session's checkpoint directory.
+    """
+    return build.full_build(spark, raw_dir, warehouse_dir or work_folder(spark, "full-build"), loaded_at)
+
+
 def _rule(fn):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         return fn(_models(spark, raw_dir))

@@ -44,7 +44,7 @@ def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> D
     """
     if target is None:
         return delta
-    kept = target.join(delta.select(*keys), list(keys), "left_anti")
+    kept = target.join(delta.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(delta)
 
 
@@ -56,7 +56,7 @@ def upsert_new_columns(target: DataFrame | None, delta: DataFrame, keys: Sequenc
     """
     if target is None:
         return delta
-    kept = target.join(delta.select(*keys), list(keys), "left_anti")
+    kept = target.join(delta.select(*keys), list(keys), "left_anti").select(*target.columns)
     merged = kept.unionByName(delta, allowMissingColumns=True)
     order = list(target.columns) + [c for c in delta.columns if c not in target.columns]
     return merged.select(*order)
