@@ -18,8 +18,8 @@ def keep_best_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     few copies needs; it is not meant for keys with unbounded rows.
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
-    ranked = df.withColumn("_rank", F.row_number().over(w))
+    extra = [F.row_number().over(w).alias("_rank")]
     if count_col:
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = ranked.withColumn(count_col, F.count(F.lit(1)).over(whole))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+        extra.append(F.count(F.lit(1)).over(whole).alias(count_col))
+    return df.select("*", *extra).where(F.col("_rank") == 1).drop("_rank")
