@@ -261,6 +261,7 @@ dimension_logic_checks = _rule(logic_checks.dimension_logic_checks)
 status_dimension_checks = _rule(logic_checks.status_dimension_checks)
 fact_outcome_check = _rule(logic_checks.fact_outcome_check)
 mart_consistency_checks = _rule(logic_checks.mart_consistency_checks)
+rule_lap_category_values = _rule(rules.rule_lap_category_values)
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["DEFAULT_AS_OF"]

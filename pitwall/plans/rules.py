@@ -221,3 +221,20 @@ def rule_status_exists_in(m: RaceModels) -> DataFrame:
 def rule_lap_category_values(m: RaceModels) -> DataFrame:
     """Reconciliation rows with a category outside the six defined ones."""
     return m.lap_reconciliation.where(~col("lap_match_category").isin(*LAP_MATCH_CATEGORIES))
+
+
+# Constructor tables are optional raw inputs; these rules take their staged forms directly.
+
+def constructor_results_grain(staged_constructor_results: DataFrame) -> DataFrame:
+    """Race and constructor pairs repeated in staged constructor results."""
+    return check_unique_combination(staged_constructor_results, ["race_id", "constructor_id"], "row_count")
+
+
+def constructor_standings_size(staged_constructor_standings: DataFrame) -> DataFrame:
+    """Races whose constructor standings hold more than 24 rows."""
+    return _size(staged_constructor_standings, MAX_CONSTRUCTOR_STANDINGS)
+
+
+def constructor_standings_grain(staged_constructor_standings: DataFrame) -> DataFrame:
+    """Race and constructor pairs repeated in staged constructor standings."""
+    return check_unique_combination(staged_constructor_standings, ["race_id", "constructor_id"], "row_count")
