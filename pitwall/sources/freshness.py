@@ -27,9 +27,9 @@ def source_freshness(tables: dict[str, DataFrame], as_of: datetime, warn_days: i
         for name, df in tables.items()
     ]
     newest = reduce(DataFrame.unionByName, rows)
-    seconds = F.unix_timestamp(as_of_col.cast("timestamp")) - F.unix_timestamp(
+    micros = F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(
         F.col("max_ingestion_timestamp").cast("timestamp"))
-    age_hours = F.floor(seconds / F.lit(3600)).cast("bigint")
+    age_hours = F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
     status = (F.when(F.col("age_hours").isNull(), "error")
               .when(F.col("age_hours") > error_days * 24, "error")
               .when(F.col("age_hours") > warn_days * 24, "warn")
