@@ -1,25 +1,46 @@
-"""Keep the best row of each key under a total order, and count the copies."""
+"""Keep the best row of each key, and count the copies, as an aggregation.
+
+Copies of a key are resolved with ``max_by`` over a ranking struct, so Spark
+combines them on every task before the shuffle (partial aggregation): a key
+that holds a large share of all rows costs one row per task in the shuffle,
+not all of its rows in one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def newest(col) -> Column:
+    """Ranking part: a later value is better; NULL is worst."""
+    return F.col(col) if isinstance(col, str) else col
+
+
+def highest(col) -> Column:
+    """Ranking part: a larger number is better; NULL is worst."""
+    return F.col(col) if isinstance(col, str) else col
+
+
+def lowest(col) -> Column:
+    """Ranking part: a smaller number is better; NULL is worst."""
+    return -(F.col(col) if isinstance(col, str) else col)
 
 
-def keep_best_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
+def keep_best_row(df: DataFrame, keys: Sequence[str], rank_by: Sequence[Column],
                   count_col: str | None = None) -> DataFrame:
-    """First row of each ``keys`` group under ``order_by``; optionally the group's size in ``count_col``.
+    """One row per ``keys`` group: the row whose ``rank_by`` struct is greatest.
 
-    One hash shuffle on ``keys`` and one sort inside each partition: the rank
-    and the count share one window specification (the count uses a whole-group
-    frame), so Spark evaluates both in a single pass. NULL key parts form their
-    own group. A key's rows always land in one task, which is what a key of a
-    few copies needs; it is not meant for keys with unbounded rows.
+    ``rank_by`` parts compare in order; a NULL part ranks below any value
+    (build parts with ``newest``, ``highest`` and ``lowest``). With
+    ``count_col``, the group's row count is added as the last column. NULL key
+    parts form their own group. Columns keep their order.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    extra = [F.row_number().over(w).alias("_rank")]
+    values = [c for c in df.columns if c not in keys]
+    aggs = [F.max_by(F.struct(*values), F.struct(*rank_by)).alias("_best")]
     if count_col:
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        extra.append(F.count(F.lit(1)).over(whole).alias(count_col))
-    return df.select("*", *extra).where(F.col("_rank") == 1).drop("_rank")
+        aggs.append(F.count(F.lit(1)).alias(count_col))
+    best = df.groupBy(*keys).agg(*aggs)
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns],
+                       *([count_col] if count_col else []))

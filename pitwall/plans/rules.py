@@ -53,7 +53,7 @@ def rule_driver_standings_grain(m: RaceModels) -> DataFrame:
 
 def rule_driver_missing_laps(m: RaceModels) -> DataFrame:
     """*warn*: staged results whose race entry has no lap timing at all."""
-    laps = m.stg_lap_times.select("race_id", "driver_id")
+    laps = m.stg_lap_times.select("race_id", "driver_id").distinct()
     return (m.stg_results.join(laps, ["race_id", "driver_id"], "left_anti")
             .select("race_result_id", "race_id", "driver_id", F.lit(0).cast("bigint").alias("lap_count")))
 

@@ -14,7 +14,7 @@ from pitwall.functions import (
     bounded_int, date_from_text, decimal_from_text, duration_ms, exceeds, int_from_text, null_if_exceeds,
     over_threshold, surrogate_key, time_of_day_text,
 )
-from pitwall.operators import keep_best_row
+from pitwall.operators import highest, keep_best_row, lowest, newest
 
 col = F.col
 
@@ -141,12 +141,23 @@ def clean_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
 def result_ranking() -> tuple:
     """Ranking of copies of one race entry: most points, then most laps (NULL as 0), then lowest id."""
     return (
-        F.coalesce(col("race_points"), F.lit(0)).desc(),
-        F.coalesce(col("race_laps_completed"), F.lit(0)).desc(),
-        col("race_result_id").asc(),
+        highest(F.coalesce(col("race_points"), F.lit(0))),
+        highest(F.coalesce(col("race_laps_completed"), F.lit(0))),
+        lowest("race_result_id"),
     )
 
 
+def lap_ranking() -> tuple:
+    """Ranking of copies of one lap: newest load (NULL oldest), then lowest time, then lowest position."""
+    return newest("ingestion_timestamp"), lowest("lap_time_milliseconds"), lowest("lap_position")
+
+
+def stop_ranking() -> tuple:
+    """Ranking of copies of one stop: newest load (NULL oldest), then shortest, then earliest lap."""
+    return (newest("ingestion_timestamp"), lowest("pit_stop_duration_milliseconds"), lowest("lap_number"),
+            col("pit_stop_time_of_day"))
+
+
 def stg_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     """Race results: typed, fastest laps checked against laps, one row per race and driver.
 
@@ -185,18 +196,12 @@ def stg_sprint_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     )
 
 
-def _latest_first(order_tail):
-    return (col("ingestion_timestamp").desc_nulls_last(), *order_tail)
-
-
 def stg_lap_times(raw: DataFrame) -> DataFrame:
     """Lap timings: one row per race, driver and lap, with keys and the anomaly flag.
 
     Re-sent laps are resolved to the newest load (NULL load time counts oldest),
-    then the lowest time and position. Rows are hash partitioned on
-    ``(race_id, driver_id)`` before ranking, so the lap rollup and the joins on
-    the race-driver grain reuse this one shuffle. A race-driver group holds one
-    entry's laps (at most a few hundred rows), so no task receives a hot key.
+    then the lowest time and position, by an aggregation that combines copies
+    on every task before the shuffle, so a lap sent many times stays cheap.
     """
     laps = raw.select(
         col("raceId").alias("race_id"),
@@ -205,9 +210,8 @@ def stg_lap_times(raw: DataFrame) -> DataFrame:
         col("position").alias("lap_position"),
         col("milliseconds").alias("lap_time_milliseconds"),
         "ingestion_timestamp",
-    ).repartition("race_id", "driver_id")
-    best = keep_best_row(laps, ["race_id", "driver_id", "lap_number"], _latest_first(
-        (col("lap_time_milliseconds").asc_nulls_last(), col("lap_position").asc_nulls_last())))
+    )
+    best = keep_best_row(laps, ["race_id", "driver_id", "lap_number"], lap_ranking())
     return best.select(
         surrogate_key("race_id", "driver_id", "lap_number").alias("lap_time_surrogate_key"),
         surrogate_key("race_id").alias("race_surrogate_key"),
@@ -222,9 +226,9 @@ def stg_lap_times(raw: DataFrame) -> DataFrame:
 def stg_pit_stops(raw: DataFrame, keep_duration_text: bool = False) -> DataFrame:
     """Pit stops: one row per race, driver and stop, keyed, with the clock time as ``HH:mm:ss``.
 
-    Like laps, ranked inside a ``(race_id, driver_id)`` hash partitioning that
-    the pit-stop rollup reuses. ``keep_duration_text`` adds the kept row's raw
-    duration text as a last column, ``duration_text``.
+    Copies are resolved like laps (newest load, then shortest, then earliest
+    lap). ``keep_duration_text`` adds the kept row's raw duration text as a last
+    column, ``duration_text``.
     """
     stops = raw.select(
         col("raceId").alias("race_id"),
@@ -235,9 +239,8 @@ def stg_pit_stops(raw: DataFrame, keep_duration_text: bool = False) -> DataFrame
         col("milliseconds").alias("pit_stop_duration_milliseconds"),
         col("duration").alias("duration_text"),
         "ingestion_timestamp",
-    ).repartition("race_id", "driver_id")
-    best = keep_best_row(stops, ["race_id", "driver_id", "stop_number"], _latest_first(
-        (col("pit_stop_duration_milliseconds").asc_nulls_last(), col("lap_number").asc_nulls_last())))
+    )
+    best = keep_best_row(stops, ["race_id", "driver_id", "stop_number"], stop_ranking())
     return best.select(
         surrogate_key("race_id", "driver_id", "stop_number").alias("pit_stop_surrogate_key"),
         surrogate_key("race_id").alias("race_surrogate_key"),

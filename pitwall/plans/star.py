@@ -8,10 +8,10 @@ the rollups already hash partition on) and with small reference dimensions
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pitwall.functions import surrogate_key
-from pitwall.operators import broadcast_if_small
+from pitwall.operators import broadcast_if_small, highest, keep_best_row, newest
 from pitwall.plans.rollups import lap_match_category, lap_mismatch_flag
 
 col = F.col
@@ -179,11 +179,8 @@ RACE_BROADCAST_ROWS = 1_000_000
 
 def latest_qualifying(best: DataFrame) -> DataFrame:
     """One qualifying row per race and driver: the latest load, then the highest id."""
-    w = Window.partitionBy("race_id", "driver_id").orderBy(
-        col("ingestion_timestamp").desc_nulls_last(), col("qualify_id").desc())
-    return (best.withColumn("_rank", F.row_number().over(w)).where(col("_rank") == 1)
-            .select("race_id", "driver_id", "qualifying_position", "best_qualifying_time_milliseconds",
-                    "qualifying_sessions_entered", "qualified_for_q2", "qualified_for_q3"))
+    rows = best.select("race_id", "driver_id", "ingestion_timestamp", "qualify_id", *QUALIFYING_MEASURES)
+    return keep_best_row(rows, ["race_id", "driver_id"], (newest("ingestion_timestamp"), highest("qualify_id")))
 
 
 def race_context(races: DataFrame, circuits: DataFrame | None, seasons: DataFrame) -> DataFrame:

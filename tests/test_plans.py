@@ -29,13 +29,16 @@ def test_results_dedup_is_one_shuffle(spark, sf0001):
     assert hash_shuffles(plan(jobs.stg_results(spark, sf0001))) == 1
 
 
-def test_lap_rollup_reuses_the_staging_shuffle(spark, sf0001):
-    assert hash_shuffles(plan(jobs.lap_rollup(spark, sf0001))) == 1
+def test_lap_rollup_aggregates_before_each_shuffle(spark, sf0001):
+    """Copies of a lap, then laps of an entry, are combined on every task before their shuffle."""
+    text = plan(jobs.lap_rollup(spark, sf0001))
+    assert hash_shuffles(text) == 2
+    assert "Window" not in text
 
 
 def test_reconciliation_joins_co_partitioned_inputs(spark, sf0001):
-    """Laps and results are each shuffled once on (race_id, driver_id); the full join adds none."""
-    assert hash_shuffles(plan(jobs.lap_reconciliation(spark, sf0001))) == 2
+    """The full outer join reuses the partitioning of the rollup and of the results dedup."""
+    assert hash_shuffles(plan(jobs.lap_reconciliation(spark, sf0001))) == 3
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
