@@ -172,8 +172,10 @@ def mart_consistency_checks(m: RaceModels) -> DataFrame:
     """Both marts against the fact and dimensions: recounts, carried attributes and value ranges.
 
     Lookups match keys by equality, so a group with a NULL key part has no
-    recount and no dimension row and is reported.
+    recount and no dimension row and is reported. The fact feeds three branches
+    here, so it is stored once first.
     """
+    m.materialize("fct_race_results")
     circuit_mart, driver_mart = m.mart_circuit_performance, m.mart_driver_racecraft
     seasons = m.dim_seasons.select("season_key", "season_year", "season_decade", "season_era")
     recount = (m.fct_race_results.select("circuit_key", "season_key").join(seasons, "season_key", "left")

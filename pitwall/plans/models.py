@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import marts, rollups, staging, star
 from pitwall.sources import read_sources
+from pitwall.sources.scratch import checkpoint_root
 
 # Reference time for load times that are missing and for age-based checks:
 # fixed, so that repeated runs give identical results.
@@ -40,6 +41,18 @@ class RaceModels:
         self.pad_fraction = pad_fraction
         self.require_all_sessions = require_all_sessions
 
+    def materialize(self, *names: str) -> None:
+        """Store the named models once (``checkpoint`` into the session's checkpoint folder).
+
+        For jobs that read one model from several branches: Spark cannot share
+        the work between branches that prune different columns, so without this
+        the model would be computed once per branch. Later models built from
+        these read the stored rows.
+        """
+        checkpoint_root(self.spark)
+        for name in names:
+            setattr(self, name, getattr(self, name).checkpoint())
+
     # staging
     @cached_property
     def stg_status(self) -> DataFrame:

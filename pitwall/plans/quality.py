@@ -165,16 +165,13 @@ def _logic_counts(name: str, violations: DataFrame) -> DataFrame:
 def quality_report(m: RaceModels, persist: bool = True) -> DataFrame:
     """Every declared check and business rule over every built table, with failure counts and status.
 
-    With ``persist`` and a checkpoint folder set on the session, the shared
-    models (staged results, laps, rollups, fact and marts) are checkpointed
-    first, so the many checks read stored rows instead of rebuilding them.
-    Grouped rechecks list only the rules that fired.
+    With ``persist`` the shared models (staged results, laps, rollups, fact
+    and marts) are checkpointed first, so the many checks read stored rows
+    instead of rebuilding them. Grouped rechecks list only the rules that fired.
     """
-    spark = m.spark
-    if persist and spark.sparkContext.getCheckpointDir():
-        for attr in ("stg_results", "stg_lap_times", "stg_pit_stops", "lap_reconciliation", "pit_stop_rollup",
-                     "qualifying_best", "fct_race_results", "mart_circuit_performance", "mart_driver_racecraft"):
-            setattr(m, attr, getattr(m, attr).checkpoint())
+    if persist:
+        m.materialize("stg_results", "stg_lap_times", "stg_pit_stops", "lap_reconciliation", "pit_stop_rollup",
+                      "qualifying_best", "fct_race_results", "mart_circuit_performance", "mart_driver_racecraft")
 
     def lookup(model: str) -> DataFrame:
         return getattr(m, model)
