@@ -24,14 +24,17 @@ LOGGED_MODELS = (
     "mart_circuit_performance", "mart_driver_racecraft",
 )
 
-# Build order: each model only reads models listed before it.
-BUILD_ORDER = (
-    "stg_status", "stg_circuits", "stg_constructors", "stg_drivers", "stg_seasons", "stg_races", "stg_results",
-    "stg_sprint_results", "stg_lap_times", "stg_pit_stops", "stg_qualifying", "stg_driver_standings",
-    "lap_rollup", "lap_reconciliation", "pit_stop_rollup", "qualifying_best",
-    "dim_circuits", "dim_constructors", "dim_drivers", "dim_races", "dim_seasons", "dim_status",
-    "fct_race_results", "mart_circuit_performance", "mart_driver_racecraft",
+# Build levels: a model only reads models of earlier levels, so each level's
+# tables are written concurrently.
+BUILD_LEVELS = (
+    ("stg_status", "stg_circuits", "stg_constructors", "stg_drivers", "stg_seasons", "stg_races", "stg_results",
+     "stg_sprint_results", "stg_lap_times", "stg_pit_stops", "stg_qualifying", "stg_driver_standings"),
+    ("lap_rollup", "pit_stop_rollup", "qualifying_best", "dim_circuits", "dim_constructors", "dim_drivers",
+     "dim_races", "dim_seasons", "dim_status"),
+    ("lap_reconciliation", "fct_race_results"),
+    ("mart_circuit_performance", "mart_driver_racecraft"),
 )
+BUILD_ORDER = tuple(name for level in BUILD_LEVELS for name in level)
 
 
 def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at: datetime,
@@ -41,12 +44,14 @@ def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at:
     wh = Warehouse(spark, warehouse_dir)
     run_id = wh.next_run()
     written: dict[str, tuple[str, int]] = {}
-    for name in BUILD_ORDER:
-        df = getattr(m, name)
-        if name in GOLD_CONTRACTS:
-            df = conform(df, GOLD_CONTRACTS[name], name)
-        written[name] = wh.write(name, df, run_id)
-        # downstream models read the stored rows, not the lineage that produced them
-        setattr(m, name, spark.read.parquet(written[name][0]))
+    for level in BUILD_LEVELS:
+        tables = {}
+        for name in level:
+            df = getattr(m, name)
+            tables[name] = conform(df, GOLD_CONTRACTS[name], name) if name in GOLD_CONTRACTS else df
+        written.update(wh.write_many(tables, run_id))
+        for name in level:
+            # downstream models read the stored rows, not the lineage that produced them
+            setattr(m, name, spark.read.parquet(written[name][0]))
     wh.commit(written, run_id, loaded_at)
     return wh.append_audit({n: written[n][1] for n in LOGGED_MODELS}, loaded_at)

@@ -21,6 +21,7 @@ the marks (or, when the filter is switched off, recomputed to the same rows).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -57,93 +58,100 @@ def _semi(df: DataFrame, keys: DataFrame, cols=PAIR) -> DataFrame:
     return df.join(keys, list(cols), "left_semi")
 
 
+INCREMENTAL_SOURCES = {
+    "results_copies": "results", "stg_lap_times": "lap_times", "stg_pit_stops": "pit_stops",
+    "stg_qualifying": "qualifying", "stg_sprint_results": "sprint_results", "stg_driver_standings": "drivers_standings",
+}
+
+
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, loaded_at: datetime,
             use_incremental: bool = True, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Apply the raw rows visible now to the stored tables; returns the audit rows appended.
 
     With ``use_incremental=False`` every raw row (with or without a load time)
     is treated as new: all groups are rebuilt and upserted, and stored rows
-    with no counterpart stay.
+    with no counterpart stay. Independent tables are written concurrently,
+    level by level.
     """
     run_id = warehouse.next_run()
     written: dict[str, tuple[str, int]] = {}
+    sources = {**{name: src for name, (src, _) in WHOLE_STAGING.items()}, **INCREMENTAL_SOURCES}
 
     def stored(name: str) -> DataFrame | None:
         if name in written:
             return spark.read.parquet(written[name][0])
         return warehouse.read(name)
 
-    def save(name: str, df: DataFrame) -> DataFrame:
-        if name in GOLD_CONTRACTS:
-            df = conform(df, GOLD_CONTRACTS[name], name)
-        written[name] = warehouse.write(name, df, run_id)
-        return spark.read.parquet(written[name][0])
+    def save_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        tables = {n: conform(df, GOLD_CONTRACTS[n], n) if n in GOLD_CONTRACTS else df for n, df in tables.items()}
+        written.update(warehouse.write_many(tables, run_id))
+        return {n: spark.read.parquet(written[n][0]) for n in tables}
 
-    def delta(source: str, target: str) -> DataFrame:
-        if not use_incremental:
-            return raw[source]
-        return new_rows(raw[source], high_water_mark(warehouse.read(target)))
+    # marks of every incremental target, read from the stored targets (one small job each, concurrently)
+    if use_incremental:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            marks = dict(zip(sources, pool.map(lambda t: high_water_mark(warehouse.read(t)), sources)))
+
+    def delta(target: str) -> DataFrame:
+        rows = raw[sources[target]]
+        return new_rows(rows, marks[target]) if use_incremental else rows
 
     def loaded(source: str) -> DataFrame:
         rows = raw[source]
         return rows.where(col("ingestion_timestamp").isNotNull()) if use_incremental else rows
 
-    # 1. reference lists: rebuilt whole; remember which rows are new to find affected fact rows
-    new_ref = {}
-    for name, (source, build) in WHOLE_STAGING.items():
-        new_ref[name] = build(delta(source, name))
-        save(name, build(loaded(source)))
-
-    # 2. results: all cleaned copies, then the best copy of each touched entry
-    copies_delta = staging.clean_results(delta("results", "results_copies"))
-    copies = save("results_copies", upsert(stored("results_copies"), copies_delta, ["race_result_id"]))
+    # 1. staging: reference lists whole, the others upserted by key; all cleaned result copies kept
+    new_ref = {name: build(delta(name)) for name, (_, build) in WHOLE_STAGING.items()}
+    copies_delta = staging.clean_results(delta("results_copies"))
+    laps_delta = staging.stg_lap_times(delta("stg_lap_times"))
+    pits_delta = staging.stg_pit_stops(delta("stg_pit_stops"))
+    quali_delta = staging.stg_qualifying(delta("stg_qualifying"))
+    level1 = {name: build(loaded(source)) for name, (source, build) in WHOLE_STAGING.items()}
+    level1.update({
+        "results_copies": upsert(stored("results_copies"), copies_delta, ["race_result_id"]),
+        "stg_lap_times": upsert(stored("stg_lap_times"), laps_delta, PAIR + ["lap_number"]),
+        "stg_pit_stops": upsert(stored("stg_pit_stops"), pits_delta, PAIR + ["stop_number"]),
+        "stg_qualifying": upsert(stored("stg_qualifying"), quali_delta, ["qualify_id"]),
+        "stg_sprint_results": upsert(stored("stg_sprint_results"),
+                                     staging.stg_sprint_results(delta("stg_sprint_results")), ["sprint_result_id"]),
+        "stg_driver_standings": upsert(stored("stg_driver_standings"),
+                                       staging.stg_driver_standings(delta("stg_driver_standings")),
+                                       ["driver_standing_id"]),
+    })
+    s1 = save_all(level1)
+
+    # 2. best result of each touched entry from all its copies; pit and qualifying rollups; dimensions
     touched_results = _keys(copies_delta)
-    best = keep_best_row(_semi(copies, touched_results), PAIR, staging.result_ranking(),
+    touched_pits = _keys(pits_delta)
+    best = keep_best_row(_semi(s1["results_copies"], touched_results), PAIR, staging.result_ranking(),
                          count_col="duplicate_race_result_count")
-    results = save("stg_results", upsert(stored("stg_results"), best, PAIR))
-
-    # 3. other incremental staging tables, upserted by key
-    laps_delta = staging.stg_lap_times(delta("lap_times", "stg_lap_times"))
-    laps = save("stg_lap_times", upsert(stored("stg_lap_times"), laps_delta, PAIR + ["lap_number"]))
-    pits_delta = staging.stg_pit_stops(delta("pit_stops", "stg_pit_stops"))
-    pits = save("stg_pit_stops", upsert(stored("stg_pit_stops"), pits_delta, PAIR + ["stop_number"]))
-    quali_delta = staging.stg_qualifying(delta("qualifying", "stg_qualifying"))
-    quali = save("stg_qualifying", upsert(stored("stg_qualifying"), quali_delta, ["qualify_id"]))
-    save("stg_sprint_results", upsert(stored("stg_sprint_results"),
-                                      staging.stg_sprint_results(delta("sprint_results", "stg_sprint_results")),
-                                      ["sprint_result_id"]))
-    save("stg_driver_standings", upsert(stored("stg_driver_standings"),
-                                        staging.stg_driver_standings(delta("drivers_standings",
-                                                                           "stg_driver_standings")),
-                                        ["driver_standing_id"]))
-
-    # 4. race-driver rollups of touched groups, from the full stored staging tables
+    quali_ids = _keys(quali_delta, cols=["qualify_id"])
+    s2 = save_all({
+        "stg_results": upsert(stored("stg_results"), best, PAIR),
+        "pit_stop_rollup": upsert(stored("pit_stop_rollup"),
+                                  rollups.pit_stop_rollup(_semi(s1["stg_pit_stops"], touched_pits)), PAIR),
+        "qualifying_best": upsert(stored("qualifying_best"),
+                                  rollups.qualifying_best(_semi(s1["stg_qualifying"], quali_ids, ["qualify_id"])),
+                                  ["qualify_id"]),
+        "dim_circuits": star.dim_circuits(s1["stg_circuits"]),
+        "dim_constructors": star.dim_constructors(s1["stg_constructors"]),
+        "dim_drivers": star.dim_drivers(s1["stg_drivers"]),
+        "dim_races": star.dim_races(s1["stg_races"]),
+        "dim_seasons": star.dim_seasons(s1["stg_seasons"]),
+        "dim_status": star.dim_status(s1["stg_status"]),
+    })
+    results = s2["stg_results"]
+
+    # 3. lap reconciliation of groups touched by new laps or results, from the full stored tables
     touched_laps = _keys(laps_delta)
     recon_groups = _keys(touched_laps, touched_results)
-    rollup = rollups.lap_rollup(_semi(laps, recon_groups), as_of)
-    recon = save("lap_reconciliation", upsert(
+    rollup = rollups.lap_rollup(_semi(s1["stg_lap_times"], recon_groups), as_of)
+    recon = save_all({"lap_reconciliation": upsert(
         stored("lap_reconciliation"),
-        rollups.lap_reconciliation(rollup, _semi(results, recon_groups), as_of), PAIR))
-    touched_pits = _keys(pits_delta)
-    pit_rollup = save("pit_stop_rollup", upsert(
-        stored("pit_stop_rollup"), rollups.pit_stop_rollup(_semi(pits, touched_pits)), PAIR))
-    qbest = save("qualifying_best", upsert(
-        stored("qualifying_best"), rollups.qualifying_best(_semi(quali, _keys(quali_delta, cols=["qualify_id"]),
-                                                                  ["qualify_id"])), ["qualify_id"]))
-
-    # 5. dimensions, whole
-    dims = {
-        "dim_circuits": star.dim_circuits(stored("stg_circuits")),
-        "dim_constructors": star.dim_constructors(stored("stg_constructors")),
-        "dim_drivers": star.dim_drivers(stored("stg_drivers")),
-        "dim_races": star.dim_races(stored("stg_races")),
-        "dim_seasons": star.dim_seasons(stored("stg_seasons")),
-        "dim_status": star.dim_status(stored("stg_status")),
-    }
-    dims = {name: save(name, df) for name, df in dims.items()}
-
-    # 6. fact rows touched by new results, laps, stops or qualifying, or by changed reference rows
-    races = stored("stg_races")
+        rollups.lap_reconciliation(rollup, _semi(results, recon_groups), as_of), PAIR)})["lap_reconciliation"]
+
+    # 4. fact rows touched by new results, laps, stops or qualifying, or by changed reference rows
+    races = s1["stg_races"]
     changed_races = reduce(DataFrame.unionByName, [
         new_ref["stg_races"].select("race_id"),
         races.join(new_ref["stg_seasons"].select(col("season_year").alias("race_year")), "race_year",
@@ -155,13 +163,16 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
                     .unionByName(results.join(changed_status, "race_status_id", "left_semi")).select(*PAIR))
     touched_fact = _keys(touched_results, touched_laps, touched_pits, quali_delta.select(*PAIR), by_reference)
     fact_rows = star.fct_race_results(
-        _semi(results, touched_fact), dims["dim_races"], dims["dim_circuits"], dims["dim_seasons"],
-        dims["dim_status"], _semi(recon, touched_fact), _semi(pit_rollup, touched_fact), _semi(qbest, touched_fact))
-    fact = save("fct_race_results", upsert(stored("fct_race_results"), fact_rows, PAIR))
-
-    # 7. marts, whole
-    save("mart_circuit_performance", marts.mart_circuit_performance(fact, dims["dim_circuits"], dims["dim_seasons"]))
-    save("mart_driver_racecraft", marts.mart_driver_racecraft(fact, dims["dim_drivers"], dims["dim_seasons"]))
+        _semi(results, touched_fact), s2["dim_races"], s2["dim_circuits"], s2["dim_seasons"], s2["dim_status"],
+        _semi(recon, touched_fact), _semi(s2["pit_stop_rollup"], touched_fact),
+        _semi(s2["qualifying_best"], touched_fact))
+    fact = save_all({"fct_race_results": upsert(stored("fct_race_results"), fact_rows, PAIR)})["fct_race_results"]
+
+    # 5. marts, whole
+    save_all({
+        "mart_circuit_performance": marts.mart_circuit_performance(fact, s2["dim_circuits"], s2["dim_seasons"]),
+        "mart_driver_racecraft": marts.mart_driver_racecraft(fact, s2["dim_drivers"], s2["dim_seasons"]),
+    })
 
     warehouse.commit(written, run_id, loaded_at)
     return warehouse.append_audit({n: written[n][1] for n in LOGGED_MODELS}, loaded_at)
