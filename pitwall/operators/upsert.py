@@ -6,7 +6,7 @@ a DataFrame and the caller writes it to a new location.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
@@ -60,3 +60,17 @@ def upsert_new_columns(target: DataFrame | None, delta: DataFrame, keys: Sequenc
     merged = kept.unionByName(delta, allowMissingColumns=True)
     order = list(target.columns) + [c for c in delta.columns if c not in target.columns]
     return merged.select(*order)
+
+
+def refresh_groups(target: DataFrame | None, changed_keys: DataFrame, inputs: Sequence[DataFrame],
+                   keys: Sequence[str], build: Callable[..., DataFrame]) -> DataFrame:
+    """Keep a grouped model current: rebuild every changed group from its full input history, then upsert.
+
+    ``inputs`` are the complete (stored) inputs, not only the new rows; each is
+    narrowed to the changed groups with a semi join before ``build`` runs, so
+    a group whose rows arrive over several loads is never rebuilt from part of
+    them.
+    """
+    wanted = changed_keys.select(*keys).distinct()
+    narrowed = [df.join(wanted, list(keys), "left_semi") for df in inputs]
+    return upsert(target, build(*narrowed), keys)

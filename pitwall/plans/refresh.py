@@ -27,7 +27,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.operators import keep_best_row, upsert
+from pitwall.operators import keep_best_row, refresh_groups, upsert
 from pitwall.operators.upsert import high_water_mark, new_rows
 from pitwall.plans import rollups, staging, star, marts
 from pitwall.plans.build import LOGGED_MODELS
@@ -128,8 +128,8 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
     quali_ids = _keys(quali_delta, cols=["qualify_id"])
     s2 = save_all({
         "stg_results": upsert(stored("stg_results"), best, PAIR),
-        "pit_stop_rollup": upsert(stored("pit_stop_rollup"),
-                                  rollups.pit_stop_rollup(_semi(s1["stg_pit_stops"], touched_pits)), PAIR),
+        "pit_stop_rollup": refresh_groups(stored("pit_stop_rollup"), touched_pits, [s1["stg_pit_stops"]], PAIR,
+                                          rollups.pit_stop_rollup),
         "qualifying_best": upsert(stored("qualifying_best"),
                                   rollups.qualifying_best(_semi(s1["stg_qualifying"], quali_ids, ["qualify_id"])),
                                   ["qualify_id"]),
@@ -145,10 +145,10 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
     # 3. lap reconciliation of groups touched by new laps or results, from the full stored tables
     touched_laps = _keys(laps_delta)
     recon_groups = _keys(touched_laps, touched_results)
-    rollup = rollups.lap_rollup(_semi(s1["stg_lap_times"], recon_groups), as_of)
-    recon = save_all({"lap_reconciliation": upsert(
-        stored("lap_reconciliation"),
-        rollups.lap_reconciliation(rollup, _semi(results, recon_groups), as_of), PAIR)})["lap_reconciliation"]
+    recon = save_all({"lap_reconciliation": refresh_groups(
+        stored("lap_reconciliation"), recon_groups, [s1["stg_lap_times"], results], PAIR,
+        lambda laps, res: rollups.lap_reconciliation(rollups.lap_rollup(laps, as_of), res, as_of))
+    })["lap_reconciliation"]
 
     # 4. fact rows touched by new results, laps, stops or qualifying, or by changed reference rows
     races = s1["stg_races"]

@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType | None =
     return reader.parquet(path)
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model under ``name`` for SQL without storing it (a session temporary view)."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` whole.
 

@@ -43,3 +43,20 @@ def test_replaying_a_delta_changes_nothing(spark):
     once = upsert(target, delta, ["k"])
     twice = upsert(once, delta, ["k"])
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_refresh_groups_rebuilds_from_full_history(spark):
+    from pyspark.sql import functions as F
+    from pitwall.operators import refresh_groups
+    laps = spark.createDataFrame([(1, 1, 100), (1, 2, 110), (2, 1, 90)], "g bigint, lap int, ms bigint")
+    stored = spark.createDataFrame([(1, 1), (2, 1)], "g bigint, n bigint")
+    # group 1 received lap 2 in this load; its count must come from both laps
+    changed = spark.createDataFrame([(1,)], "g bigint")
+    out = refresh_groups(stored, changed, [laps], ["g"], lambda df: df.groupBy("g").agg(F.count("*").alias("n")))
+    assert sorted(map(tuple, out.collect())) == [(1, 2), (2, 1)]
+
+
+def test_publish_view(spark):
+    from pitwall.sources import publish_view
+    publish_view(spark.createDataFrame([(1,)], "k int"), "pitwall_view_test")
+    assert spark.sql("SELECT count(*) FROM pitwall_view_test").first()[0] == 1
