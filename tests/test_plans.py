@@ -50,3 +50,17 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_reference_lists_are_broadcast(spark, sf0001):
     text = plan(jobs.classify_outcomes(spark, sf0001))
     assert "BroadcastHashJoin" in text
+
+
+def test_fact_joins_add_no_shuffle_at_scale(spark, sf0001):
+    """With automatic broadcasts off (large rollups), the race-driver joins reuse their inputs' partitioning.
+
+    One shuffle for results, two each for laps and stops (copies, then entries), one for qualifying.
+    """
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.fct_race_results(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert hash_shuffles(text) == 6
+    assert "SortMergeJoin" in text
