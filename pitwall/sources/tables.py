@@ -16,12 +16,21 @@ class ContractError(ValueError):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table exists at ``path`` (reads only the footers)."""
+    """Whether a written table (a folder with a ``_SUCCESS`` marker) exists at ``path``.
+
+    Asks the path's Hadoop file system, so it works for any storage Spark can
+    write to; falls back to reading the footers where that API is unavailable.
+    """
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+        return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+    except AttributeError:
+        try:
+            spark.read.parquet(path).schema
+        except AnalysisException:
+            return False
+        return True
 
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Golden cases: dimensions, outcome classification, fact and marts on small hand-built rows."""
+"""Golden cases: dimensions, outcome classification, fact and marts on small hand-built rows.
+
+Names, places and numbers in these rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Deduplication and race-driver rollups on small hand-built rows, odd rows included."""
+"""Deduplication and race-driver rollups on small hand-built rows, odd rows included.
+
+All rows are made up for the test.
+"""
 
 from __future__ import annotations
 
