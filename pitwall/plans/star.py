@@ -187,13 +187,15 @@ def race_context(races: DataFrame, circuits: DataFrame | None, seasons: DataFram
     """Per race: its season and circuit keys (NULL when the year or circuit is unknown).
 
     Without ``circuits`` the circuit key is left NULL and the table is not read.
+    The result is one row per race and is size-checked as a whole where it is
+    joined to the results; the joins inside it are left to Spark's planner.
     """
-    seasons_small = broadcast_if_small(seasons.select(col("season_year").alias("race_year"), "season_key"))
-    out = races.select("race_id", "race_year", "circuit_id").join(seasons_small, "race_year", "left")
+    out = (races.select("race_id", "race_year", "circuit_id")
+           .join(seasons.select(col("season_year").alias("race_year"), "season_key"), "race_year", "left"))
     if circuits is None:
         out = out.withColumn("circuit_key", F.lit(None).cast("string"))
     else:
-        out = out.join(broadcast_if_small(circuits.select("circuit_id", "circuit_key")), "circuit_id", "left")
+        out = out.join(circuits.select("circuit_id", "circuit_key"), "circuit_id", "left")
     return out.select("race_id", "season_key", "circuit_key")
 
 
@@ -234,16 +236,18 @@ def fct_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame |
 
     Staged results and the rollups are all hash partitioned on
     ``(race_id, driver_id)``, so the three race-driver joins are sort-merge
-    joins without further shuffles; the reference dimensions are broadcast
-    after a row-count check and do not disturb that partitioning.
+    joins without further shuffles. The per-race context and the status list
+    are broadcast after a row-count check (the status key is heavily skewed,
+    so it must not become a shuffle join); neither disturbs that partitioning.
     """
     enriched = _attach(results, laps, LAP_MEASURES)
     enriched = _attach(enriched, pits, PIT_MEASURES)
     enriched = _attach(enriched, None if qualifying is None else latest_qualifying(qualifying), QUALIFYING_MEASURES)
     context = broadcast_if_small(race_context(races, circuits, seasons), RACE_BROADCAST_ROWS)
-    status_small = broadcast_if_small(status.select(col("status_key").alias("race_status_surrogate_key"),
-                                                    "status_description"))
-    full = enriched.join(context, "race_id", "left").join(status_small, "race_status_surrogate_key", "left")
+    # one status (finished) covers a large share of results: never a shuffle join on it
+    status_text = broadcast_if_small(status.select(col("status_key").alias("race_status_surrogate_key"),
+                                                   "status_description"))
+    full = enriched.join(context, "race_id", "left").join(status_text, "race_status_surrogate_key", "left")
     counted, reported = col("laps_from_lap_times"), col("race_laps_completed")
     return full.select(
         col("race_result_surrogate_key").alias("race_result_key"),
