@@ -36,3 +36,8 @@ def time_of_day_text(col) -> Column:
     """A valid ``HH:mm:ss`` time of day, re-written as ``HH:mm:ss``; else NULL."""
     parsed = F.try_to_timestamp(_as_col(col), F.lit("HH:mm:ss"))
     return F.date_format(parsed, "HH:mm:ss")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, read as written (no time-zone conversion)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -11,6 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
 
+from pitwall.functions.parsing import wall_clock
+
 # Mark used when the target is empty or missing: everything later is new.
 EPOCH_MARK = datetime(1900, 1, 1)
 
@@ -32,7 +34,7 @@ def new_rows(source: DataFrame, mark: datetime, ts_col: str = "ingestion_timesta
     The mark is a literal, so the comparison is pushed into the Parquet scan
     and row groups older than the mark are skipped.
     """
-    return source.where(F.col(ts_col) > F.lit(mark).cast("timestamp_ntz"))
+    return source.where(F.col(ts_col) > wall_clock(mark))
 
 
 def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:

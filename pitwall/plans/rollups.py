@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pitwall.functions import exact_mean, surrogate_key
+from pitwall.functions import exact_mean, surrogate_key, wall_clock
 
 col = F.col
 
@@ -25,7 +25,7 @@ LAP_MATCH_CATEGORIES = ("only_results", "only_lap_times", "no_data", "match", "s
 
 
 def _ts(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock(as_of)
 
 
 def with_race_driver_keys(df: DataFrame) -> DataFrame:

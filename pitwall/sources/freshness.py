@@ -7,6 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from pitwall.functions.parsing import wall_clock
+
 # Freshness thresholds, in days: warn after 300, error after 365.
 WARN_DAYS = 300
 ERROR_DAYS = 365
@@ -20,7 +22,7 @@ def source_freshness(tables: dict[str, DataFrame], as_of: datetime, warn_days: i
     every task, so the scan reads a single column and ships one value per task).
     A table with no timestamp at all is graded ``error``.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_clock(as_of)
     rows = [
         df.agg(F.max(ts_col).alias("max_ingestion_timestamp")).select(
             F.lit(name).alias("table_name"), "max_ingestion_timestamp")
