@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.llm.decontaminate import contamination_report
 from pitwall.llm.mixture import mixture_report
 from pitwall.llm.ngram_join import similar_groups
+from pitwall.llm.pseudonyms import pseudonymize
 from pitwall.llm.rows import read_table
+from pitwall.llm.secrets import secrets_report
 from pitwall.llm.shards import shard_report
 from pitwall.llm.toxicity import toxicity_report
 
@@ -35,3 +37,14 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return contamination_report(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passwords, keys and tokens found in every document."""
+    return secrets_report(read_table(spark, base_dir, "documents"))
+
+
+def private_values_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with personal values replaced by pseudonyms of the same format."""
+    key = spark.conf.get("pitwall.pseudonym.key", "change-me")
+    return pseudonymize(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)

@@ -69,7 +69,7 @@ def unpack(packed: bytes) -> np.ndarray:
 def front_length(n: int) -> int:
     """How many of a set's ``n`` n-grams enter the product, counted for the smallest set that can be similar."""
     overlap = -(-4 * (n - (-4 * n // 5)) // 9)
-    return n - (overlap - overlap // 20) + 1
+    return n - (overlap - overlap // 40) + 1
 
 
 def similar(overlap: int, a: int, b: int) -> bool:
@@ -158,14 +158,14 @@ def meeting_pairs(met: DataFrame) -> DataFrame:
     """Pairs (a, b) that meet often enough, from one row (x, y) for each n-gram in which two sets meet.
 
     Similar sets overlap in at least ``least`` n-grams. When the first 1 +
-    ``least`` / 20 of these have been met, in the common order, the others still
+    ``least`` / 40 of these have been met, in the common order, the others still
     have to follow in both sets. So only meetings with that much behind them
     count, and pairs with fewer of them are dropped.
     """
     least = "((4 * (x.size + y.size) + 8) div 9)"
-    early = f"least(x.size, y.size) >= {least} AND least(x.size - x.place, y.size - y.place) >= {least} - {least} div 20"
+    early = f"least(x.size, y.size) >= {least} AND least(x.size - x.place, y.size - y.place) >= {least} - {least} div 40"
     return (
-        met.where(early).selectExpr("x.node AS a", "y.node AS b", f"1 + {least} div 20 AS needed")
+        met.where(early).selectExpr("x.node AS a", "y.node AS b", f"1 + {least} div 40 AS needed")
         .groupBy("a", "b").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
         .where("n >= needed").select("a", "b")
     )
