@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm.decontaminate import contamination_report
+from pitwall.llm.fuzzy_lines import drop_repeated_lines
 from pitwall.llm.mixture import mixture_report
 from pitwall.llm.ngram_join import similar_groups
 from pitwall.llm.pseudonyms import pseudonymize
@@ -48,3 +49,8 @@ def private_values_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms of the same format."""
     key = spark.conf.get("pitwall.pseudonym.key", "change-me")
     return pseudonymize(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the lines that repeat or nearly repeat an earlier one."""
+    return drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
