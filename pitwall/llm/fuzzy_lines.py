@@ -20,33 +20,47 @@ from pitwall.llm.rows import store
 SHINGLE_CHARS = 9
 BANDS, ROWS = 12, 5  # lines of similarity 0.8 agree in some band in 99 of 100 cases, of 0.9 nearly always
 SIMILARITY = 0.8
+LINES_AT_ONCE = 500
 
 
-def char_shingles(line: str, n: int = SHINGLE_CHARS) -> np.ndarray:
-    """Hashes of all sequences of ``n`` characters in order of the line; a shorter line is one sequence."""
-    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    n = min(n, len(codes))
-    hashes = np.full(len(codes) - n + 1, n, np.uint64)
+def char_shingles(lines: list[str], n: int = SHINGLE_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all sequences of ``n`` characters of many lines at once, and the line each belongs to.
+
+    Shorter lines are filled up with NUL characters, so every line has a sequence.
+    """
+    lines = [line.ljust(n, "\0") for line in lines]
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    hashes = np.zeros(len(codes) - n + 1, np.uint64)
     for i in range(n):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i:len(codes) - n + 1 + i]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += codes[i:len(codes) - n + 1 + i]
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ (hashes >> np.uint64(29))
+    inside = np.ones(len(codes), bool)  # sequences that start near a line's end would reach into the next
+    ends = np.cumsum(lengths)
+    for i in range(1, n):
+        inside[ends - i] = False
+    inside = inside[:len(hashes)]
+    return (hashes ^ (hashes >> np.uint64(29)))[inside], np.repeat(np.arange(len(lines)), lengths - n + 1)
 
 
-def band_keys(line: str) -> np.ndarray:
-    """One hash for each band: the shingles fall into bins, the smallest of each is the signature.
+def band_keys(lines: list[str]) -> np.ndarray:
+    """``BANDS`` hashes for each line: shingles fall into bins, the smallest of each bin is the signature.
 
     An empty bin borrows from the next one that is not.
     """
-    hashes = char_shingles(line)
-    bins = BANDS * ROWS
-    smallest = np.full(bins, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(smallest, (hashes >> np.uint64(32)) % np.uint64(bins), hashes & np.uint64(0xFFFFFFFF))
-    full = np.flatnonzero(smallest != np.iinfo(np.uint64).max)
-    signature = smallest[full[np.searchsorted(full, np.arange(bins)) % len(full)]].reshape(BANDS, ROWS)
-    keys = np.arange(BANDS, dtype=np.uint64)
+    hashes, owner = char_shingles(lines)
+    bins, empty = BANDS * ROWS, np.uint64(1 << 32)
+    signature = np.full(len(lines) * bins, empty)
+    np.minimum.at(signature, owner * bins + ((hashes >> np.uint64(32)) % np.uint64(bins)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF))
+    signature = signature.reshape(-1, bins)
+    step = 1
+    while step < bins:
+        signature = np.where(signature == empty, np.roll(signature, -step, axis=1), signature)
+        step *= 2
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for row in range(ROWS):
-        keys = (keys ^ signature[:, row]) * np.uint64(0x9E3779B97F4A7C15)
+        keys = (keys ^ signature[:, row::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
     return keys.view(np.int64)
 
@@ -54,29 +68,27 @@ def band_keys(line: str) -> np.ndarray:
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, key) for every line that is not blank; spaces around a line do not count."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", "")).where("line != ''") \
+    return lines.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where("line != ''") \
         .withColumn("key", F.xxhash64("line"))
 
 
 def _bands(batches):
     seen: set[int] = set()  # a task signs each distinct line once
     for batch in batches:
-        keys, bands = [], []
-        for key, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if key not in seen:
-                seen.add(key)
-                keys.append(key)
-                bands.append(band_keys(line))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(keys, np.int64), BANDS)), pa.array(np.concatenate(bands))],
-                                             names=["key", "band"])
+        new = {k: line for k, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if k not in seen}
+        seen |= new.keys()
+        keys, lines = np.fromiter(new, np.int64, len(new)), list(new.values())
+        for first in range(0, len(lines), LINES_AT_ONCE):
+            part = slice(first, first + LINES_AT_ONCE)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(keys[part], BANDS)), pa.array(band_keys(lines[part]).ravel())], names=["key", "band"])
 
 
 def _similar(batches):
     for batch in batches:
         keep = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = np.unique(char_shingles(a)), np.unique(char_shingles(b))
+            a, b = np.unique(char_shingles([a])[0]), np.unique(char_shingles([b])[0])
             common = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(common >= SIMILARITY * (len(a) + len(b) - common))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
