@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # H:MM:SS.f, M:SS.f or S.f: digits only, a fraction of one to three digits.
-DURATION_PATTERN = r"^(?:(?:(\d+):)?(\d+):)?(\d+)\.(\d{1,3})$"
+DURATION_PATTERN = r"^(?:(?:(\d+):)?(\d+):)?(\d+)\.(\d{1,3})\z"
 
 
 def _field(text: Column, index: int) -> Column:

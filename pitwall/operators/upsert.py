@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -37,16 +39,23 @@ def new_rows(source: DataFrame, mark: datetime, ts_col: str = "ingestion_timesta
     return source.where(F.col(ts_col) > wall_clock(mark))
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], matched: bool = True) -> DataFrame:
+    """The rows whose key is among those of ``wanted`` (or is not); a NULL key part equals a NULL one."""
+    others = wanted.select(*[F.col(k).alias(f"wanted_{i}") for i, k in enumerate(keys)])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"wanted_{i}")) for i, k in enumerate(keys)])
+    return rows.join(others, same, "left_semi" if matched else "left_anti")
+
+
 def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace target rows whose key is in ``delta``, add the other delta rows, delete nothing.
 
     The delta must hold one row per key. Columns are matched by name; the anti
-    join shuffles both sides on the key once. Keys match with SQL equality, so
-    a NULL key part never replaces a stored row.
+    join shuffles both sides on the key once. A NULL key part is a value of its
+    own, so a stored row with one is replaced like any other.
     """
     if target is None:
         return delta
-    kept = target.join(delta.select(*keys), list(keys), "left_anti").select(*target.columns)
+    kept = matching(target, delta, keys, matched=False)
     return kept.unionByName(delta)
 
 
@@ -58,7 +67,7 @@ def upsert_new_columns(target: DataFrame | None, delta: DataFrame, keys: Sequenc
     """
     if target is None:
         return delta
-    kept = target.join(delta.select(*keys), list(keys), "left_anti").select(*target.columns)
+    kept = matching(target, delta, keys, matched=False)
     merged = kept.unionByName(delta, allowMissingColumns=True)
     order = list(target.columns) + [c for c in delta.columns if c not in target.columns]
     return merged.select(*order)
@@ -74,5 +83,5 @@ def refresh_groups(target: DataFrame | None, changed_keys: DataFrame, inputs: Se
     them.
     """
     wanted = changed_keys.select(*keys).distinct()
-    narrowed = [df.join(wanted, list(keys), "left_semi") for df in inputs]
+    narrowed = [matching(df, wanted, keys) for df in inputs]
     return upsert(target, build(*narrowed), keys)

@@ -55,3 +55,8 @@ def test_flags(spark):
         exceeds("v", "b").alias("flag")).collect()
     assert [tuple(r) for r in rows] == [(False, 9, False), (True, None, True), (False, 9, False),
                                         (False, None, False)]
+
+
+def test_duration_rejects_a_final_line_break(spark):
+    rows = spark.createDataFrame([("1:23.456\n",), ("1:23.456",)], "t string").select(duration_ms("t")).collect()
+    assert [r[0] for r in rows] == [None, 83456]

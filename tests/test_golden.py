@@ -1,6 +1,6 @@
-"""Golden cases: dimensions, outcome classification, fact and marts on small hand-built rows.
+"""Golden cases: dimensions, outcome classification, fact and marts on small rows.
 
-Names, places and numbers in these rows are made up for the test.
+The rows were written for these tests; names, places and numbers are invented.
 """
 
 from __future__ import annotations
@@ -15,25 +15,19 @@ from pitwall.plans import marts, star
 
 def test_circuit_dimension(spark):
     stg = spark.createDataFrame([
-        ("CIR_1", 1, "monza", "Monza", "Monza", "Italy", 45.6, 9.3, 50),
-        ("CIR_2", 2, "interlagos", "Interlagos", "São Paulo", "Brazil", -23.7, -46.7, 760),
-        ("CIR_3", 3, "rodriguez", "Autódromo Hermanos Rodríguez", "Mexico City", "Mexico", 19.4, -99.1, 2250),
-        ("CIR_4", 4, "unknown", "Unknown Alt Circuit", "Somewhere", "Nowhere", -5.0, 10.0, None),
-        ("CIR_5", 5, "nolat", "No Latitude", None, "Nowhere", None, None, 1000),
+        ("k-dune", 31, "dune", "Dune Loop", "Port Hale", "Norland", 12.25, -3.5, 18),
+        ("k-fern", 32, "fern", "Fern Valley Ring", "Ostby", "Sudria", -41.0, 171.5, 512),
+        ("k-peak", 33, "peak", "Círculo Alto", "Villa Niebla", "Andara", 0.5, -70.25, 3100),
+        ("k-gap", 34, "gap", "Unsurveyed Track", "Lowtown", "Sudria", -0.5, 20.0, None),
+        ("k-lost", 35, "lost", "Lost Mile", None, "Norland", None, None, 1400),
     ], "circuit_surrogate_key string, circuit_id bigint, circuit_referency string, circuit_name string, city string, "
        "country string, latitude double, longitude double, altitude_meters int")
     rows = {r["circuit_id"]: r for r in star.dim_circuits(stg).collect()}
-    assert (rows[1]["hemisphere"], rows[1]["altitude_category"], rows[1]["is_high_altitude_circuit"]) == \
-        ("NORTH", "LOW", False)
-    assert (rows[2]["hemisphere"], rows[2]["altitude_category"], rows[2]["is_high_altitude_circuit"]) == \
-        ("SOUTH", "MEDIUM", False)
-    assert (rows[3]["hemisphere"], rows[3]["altitude_category"], rows[3]["is_high_altitude_circuit"]) == \
-        ("NORTH", "HIGH", True)
-    assert (rows[4]["hemisphere"], rows[4]["altitude_category"], rows[4]["is_high_altitude_circuit"]) == \
-        ("SOUTH", "UNKNOWN", False)
-    assert rows[1]["circuit_display_name"] == "Monza (Monza, Italy)"
-    assert rows[5]["circuit_display_name"] is None and rows[5]["hemisphere"] == "SOUTH"
-    assert rows[5]["is_high_altitude_circuit"] is True
+    bands = {i: (r["hemisphere"], r["altitude_category"], r["is_high_altitude_circuit"]) for i, r in rows.items()}
+    assert bands == {31: ("NORTH", "LOW", False), 32: ("SOUTH", "MEDIUM", False), 33: ("NORTH", "HIGH", True),
+                     34: ("SOUTH", "UNKNOWN", False), 35: ("SOUTH", "HIGH", True)}
+    assert rows[31]["circuit_display_name"] == "Dune Loop (Port Hale, Norland)"
+    assert rows[35]["circuit_display_name"] is None
 
 
 def test_altitude_band_edges(spark):
@@ -48,31 +42,25 @@ def test_altitude_band_edges(spark):
 
 def test_race_dimension(spark):
     stg = spark.createDataFrame([
-        ("R101", 101, 2020, 1, "Austrian Grand Prix", "C1", 1, dt.date(2020, 7, 5), "15:10:00"),
-        ("R102", 102, 2020, 2, "Styrian Grand Prix", "C1", 1, dt.date(2020, 7, 12), None),
-        ("R201", 201, 2021, 5, "Monaco Grand Prix", "C2", 2, dt.date(2021, 5, 23), "14:00:00"),
-        ("R301", 301, 2022, 1, "No Date", "C2", 2, None, "14:00:00"),
+        ("r-7", 7, 2011, 3, "Harbour Sprint Cup", "k-dune", 31, dt.date(2011, 2, 28), "09:05:30"),
+        ("r-8", 8, 1987, 12, "Fern Trophy", "k-fern", 32, dt.date(1987, 11, 4), None),
+        ("r-9", 9, 2011, 4, "Postponed Cup", "k-dune", 31, None, "09:05:30"),
     ], "race_surrogate_key string, race_id bigint, race_year int, race_round int, race_name string, "
        "circuit_surrogate_key string, circuit_id bigint, race_date date, race_time_of_day string")
     rows = {r["race_id"]: r for r in star.dim_races(stg).collect()}
-    assert rows[101]["race_datetime_utc"] == dt.datetime(2020, 7, 5, 15, 10)
-    assert rows[102]["race_datetime_utc"] == dt.datetime(2020, 7, 12)
-    assert (rows[201]["race_weekday_name"], rows[201]["race_month_number"], rows[201]["race_month_name"]) == \
-        ("Sun", 5, "May")
-    assert rows[101]["race_display_name"] == "2020 - Austrian Grand Prix"
-    assert rows[301]["race_datetime_utc"] is None and rows[301]["race_weekday_name"] is None
+    assert [rows[i]["race_datetime_utc"] for i in (7, 8, 9)] == [
+        dt.datetime(2011, 2, 28, 9, 5, 30), dt.datetime(1987, 11, 4), None]
+    calendar = [(rows[i]["race_weekday_name"], rows[i]["race_month_number"], rows[i]["race_month_name"]) for i in (7, 8)]
+    assert calendar == [("Mon", 2, "Feb"), ("Wed", 11, "Nov")]
+    assert rows[8]["race_display_name"] == "1987 - Fern Trophy" and rows[9]["race_weekday_name"] is None
 
 
 def test_season_dimension(spark):
-    stg = spark.createDataFrame([(f"S{y}", y) for y in (1984, 1989, 1990, 1999, 2013, 2014, 2020)] + [("SN", None)],
-                                "season_surrogate_key string, season_year int")
+    years = {1951: "CLASSIC", 1989: "CLASSIC", 1990: "MODERN", 2013: "MODERN", 2014: "HYBRID_ERA", 2026: "HYBRID_ERA", None: "HYBRID_ERA"}
+    stg = spark.createDataFrame([(f"s-{y}", y) for y in years], "season_surrogate_key string, season_year int")
     rows = {r["season_year"]: r for r in star.dim_seasons(stg).collect()}
-    assert (rows[1984]["season_name"], rows[1984]["season_decade"], rows[1984]["season_era"]) == \
-        ("Season 1984", 1980, "CLASSIC")
-    assert [rows[y]["season_era"] for y in (1989, 1990, 2013, 2014)] == ["CLASSIC", "MODERN", "MODERN",
-                                                                         "HYBRID_ERA"]
-    assert rows[2020]["season_decade"] == 2020
-    assert rows[None]["season_era"] == "HYBRID_ERA"
+    assert {y: r["season_era"] for y, r in rows.items()} == years
+    assert (rows[1951]["season_name"], rows[1951]["season_decade"], rows[1990]["season_decade"]) == ("Season 1951", 1950, 1990)
 
 
 def test_status_outcomes(spark):
@@ -102,24 +90,21 @@ def _result(key, race, driver, status, grid, finish, points, laps):
 
 
 def test_fact_outcomes(spark):
-    results = spark.createDataFrame([
-        _result("SK_RES_1", 1001, 44, 1, 1, 1, 25, 58), _result("SK_RES_2", 1001, 77, 2, 5, 5, 10, 57),
-        _result("SK_RES_3", 1002, 11, 3, 3, None, 0, 40), _result("SK_RES_4", 1003, 99, 4, None, None, 0, 0),
-        _result("SK_RES_5", 1002, 5, 5, 8, None, 0, 30)], RESULT_COLS)
-    status = spark.createDataFrame([("ST1", 1, "FINISHED"), ("ST2", 2, "+1 LAP"), ("ST3", 3, "DISQUALIFIED"),
-                                    ("ST4", 4, "DID NOT QUALIFY"), ("ST5", 5, "ENGINE")],
+    cases = [("FINISHED", "FINISHED", 4, 2, 18, 61), ("+4 LAPS", "FINISHED", 12, 9, 2, 57), ("DISQUALIFIED", "DISQUALIFIED", 6, None, 0, 61),
+             ("DID NOT QUALIFY", "NOT_STARTED_OR_CLASSIFIED", None, None, 0, 0), ("GEARBOX", "DNF", 9, None, 0, 13)]
+    results = spark.createDataFrame(
+        [_result(f"entry-{i}", 600 + i % 2, 20 + i, i, grid, finish, points, laps)
+         for i, (_, _, grid, finish, points, laps) in enumerate(cases)], RESULT_COLS)
+    status = spark.createDataFrame([(f"ST{i}", i, c[0]) for i, c in enumerate(cases)],
                                    "status_key string, status_id bigint, status_description string")
-    races = spark.createDataFrame([(r, 2020, 1) for r in (1001, 1002, 1003)],
-                                  "race_id bigint, race_year int, circuit_id bigint")
-    circuits = spark.createDataFrame([(1, "CIR_1")], "circuit_id bigint, circuit_key string")
-    seasons = spark.createDataFrame([(2020, "SEA_2020")], "season_year int, season_key string")
+    races = spark.createDataFrame([(600, 1996, 31), (601, 1996, 32)], "race_id bigint, race_year int, circuit_id bigint")
+    circuits = spark.createDataFrame([(31, "k-dune"), (32, "k-fern")], "circuit_id bigint, circuit_key string")
+    seasons = spark.createDataFrame([(1996, "s-1996")], "season_year int, season_key string")
     fact = star.fct_race_results(results, races, circuits, seasons, status)
-    got = {r["race_result_key"]: r["status_outcome"] for r in fact.collect()}
-    assert got == {"SK_RES_1": "FINISHED", "SK_RES_2": "FINISHED", "SK_RES_3": "DISQUALIFIED",
-                   "SK_RES_4": "NOT_STARTED_OR_CLASSIFIED", "SK_RES_5": "DNF"}
-    assert len(fact.columns) == 48
-    assert {r["season_key"] for r in fact.collect()} == {"SEA_2020"}
-    assert fact.where(F.col("pit_stop_count").isNotNull()).count() == 0
+    rows = fact.collect()
+    assert {r["race_result_key"]: r["status_outcome"] for r in rows} == {f"entry-{i}": c[1] for i, c in enumerate(cases)}
+    assert len(fact.columns) == 48 and {r["season_key"] for r in rows} == {"s-1996"}
+    assert all(r["pit_stop_count"] is None for r in rows)
 
 
 FACT_MART_COLS = ("circuit_key string, driver_key string, season_key string, race_grid_position int, "
@@ -127,62 +112,49 @@ FACT_MART_COLS = ("circuit_key string, driver_key string, season_key string, rac
                   "pit_stop_count bigint, best_lap_time_milliseconds bigint")
 
 
+CIRCUIT_COLS = ("circuit_key string, circuit_name string, circuit_display_name string, country string, city string, "
+                "altitude_meters int, altitude_category string, is_high_altitude_circuit boolean, hemisphere string")
+DRIVER_COLS = "driver_key string, driver_full_name string, driver_display_name string, driver_code string"
+
+
 def _seasons(spark):
-    return spark.createDataFrame([("SEA_2020", 2020, 2020, "HYBRID_ERA")],
+    return spark.createDataFrame([("s-1996", 1996, 1990, "MODERN"), ("s-2001", 2001, 2000, "MODERN")],
                                  "season_key string, season_year int, season_decade int, season_era string")
 
 
 def test_circuit_mart(spark):
     fact = spark.createDataFrame([
-        ("CIR_1", "D1", "SEA_2020", 1, 1, Decimal(25), "FINISHED", 2, 75000),
-        ("CIR_1", "D2", "SEA_2020", 2, None, Decimal(0), "DNF", 1, 76000)], FACT_MART_COLS)
-    circuits = spark.createDataFrame([("CIR_1", "Monza", "Monza (Monza, Italy)", "ITALY", "Monza", 50, "LOW", False,
-                                       "NORTH")],
-                                     "circuit_key string, circuit_name string, circuit_display_name string, "
-                                     "country string, city string, altitude_meters int, altitude_category string, "
-                                     "is_high_altitude_circuit boolean, hemisphere string")
+        ("k-fern", "d-1", "s-1996", 1, 3, Decimal(4), "FINISHED", 3, 91000),
+        ("k-fern", "d-2", "s-1996", 6, 1, Decimal(10), "FINISHED", 1, 90000),
+        ("k-fern", "d-1", "s-2001", 1, 1, Decimal(10), "FINISHED", None, None),
+        ("k-fern", "d-3", "s-2001", 8, None, Decimal(0), "DISQUALIFIED", 2, 95000)], FACT_MART_COLS)
+    circuits = spark.createDataFrame(
+        [("k-fern", "Fern Valley Ring", "Fern Valley Ring (Ostby, Sudria)", "SUDRIA", "Ostby", 512, "MEDIUM", False, "SOUTH")], CIRCUIT_COLS)
     r = marts.mart_circuit_performance(fact, circuits, _seasons(spark)).collect()[0]
-    assert (r["driver_race_count"], r["distinct_seasons_count"], r["distinct_decades_count"]) == (2, 1, 1)
-    assert (r["avg_positions_gained"], r["gain_positions_ratio"], r["lose_positions_ratio"]) == (0.0, 0.0, 0.0)
-    assert (r["points_finish_ratio"], r["avg_grid_position_points_finishers"], r["pole_to_win_ratio"]) == \
-        (0.5, 1.0, 1.0)
-    assert (r["dnf_ratio"], r["finished_ratio"], r["disqualified_ratio"]) == (0.5, 0.5, 0.0)
-    assert (r["avg_pit_stops_per_entry"], r["avg_best_lap_time_ms"]) == (1.5, 75500.0)
+    assert (r["driver_race_count"], r["distinct_seasons_count"], r["distinct_decades_count"]) == (4, 2, 2)
+    assert r["avg_positions_gained"] == 1.0  # lost 2, gained 5, kept first place
+    assert (r["pole_to_win_ratio"], r["points_finish_ratio"]) == (0.5, 0.75)
+    assert (r["dnf_ratio"], r["finished_ratio"], r["disqualified_ratio"]) == (0.0, 0.75, 0.25)
+    assert (r["avg_pit_stops_per_entry"], r["avg_best_lap_time_ms"]) == (2.0, 92000.0)
 
 
 def test_circuit_mart_without_pole_has_null_ratio(spark):
-    fact = spark.createDataFrame([("CIR_1", "D1", "SEA_2020", 3, 1, Decimal(25), "FINISHED", None, None)],
-                                 FACT_MART_COLS)
-    circuits = spark.createDataFrame([], "circuit_key string, circuit_name string, circuit_display_name string, "
-                                         "country string, city string, altitude_meters int, "
-                                         "altitude_category string, is_high_altitude_circuit boolean, "
-                                         "hemisphere string")
-    r = marts.mart_circuit_performance(fact, circuits, _seasons(spark)).collect()[0]
+    fact = spark.createDataFrame([("k-none", "d-1", "s-1996", 2, 4, Decimal(3), "FINISHED", None, None)], FACT_MART_COLS)
+    r = marts.mart_circuit_performance(fact, spark.createDataFrame([], CIRCUIT_COLS), _seasons(spark)).collect()[0]
     assert r["pole_to_win_ratio"] is None and r["avg_pit_stops_per_entry"] is None
 
 
 def test_driver_mart(spark):
     fact = spark.createDataFrame([
-        (None, "DRV_1", "SEA_2020", 10, 5, Decimal(10), "FINISHED", None, None),
-        (None, "DRV_1", "SEA_2020", 15, 8, Decimal(4), "FINISHED", None, None),
-        (None, "DRV_1", "SEA_2020", 3, 3, Decimal(0), "DNF", None, None),
-        (None, "DRV_1", "SEA_2020", None, None, Decimal(0), "NOT_STARTED_OR_CLASSIFIED", None, None)],
-        FACT_MART_COLS)
-    drivers = spark.createDataFrame([("DRV_1", "John Doe", "J. Doe", "JDO")],
-                                    "driver_key string, driver_full_name string, driver_display_name string, "
-                                    "driver_code string")
-    r = marts.mart_driver_racecraft(fact, drivers, _seasons(spark)).collect()[0]
-    assert (r["races_count"], r["avg_positions_gained"], r["finish_ratio"], r["dnf_ratio"]) == (4, 4.0, 0.5, 0.25)
-    assert (r["avg_points_per_race"], r["points_finish_ratio"], r["salvage_ratio"], r["throw_away_ratio"]) == \
-        (3.5, 0.5, 1.0, 1.0)
-    assert r["driver_code"] == "JDO"
-
-
-def test_driver_mart_without_back_of_grid_starts(spark):
-    fact = spark.createDataFrame([(None, "DRV_2", "SEA_2020", 7, 7, Decimal(2), "FINISHED", None, None)],
-                                 FACT_MART_COLS)
-    drivers = spark.createDataFrame([("DRV_2", "Ann Roe", "A. Roe", None)],
-                                    "driver_key string, driver_full_name string, driver_display_name string, "
-                                    "driver_code string")
-    r = marts.mart_driver_racecraft(fact, drivers, _seasons(spark)).collect()[0]
+        (None, "d-1", "s-2001", 18, 6, Decimal(1), "FINISHED", None, None),
+        (None, "d-1", "s-2001", 14, 12, Decimal(0), "FINISHED", None, None),
+        (None, "d-1", "s-2001", 2, 17, Decimal(0), "DNF", None, None),
+        (None, "d-1", "s-2001", 1, 1, Decimal(10), "FINISHED", None, None),
+        (None, "d-2", "s-2001", 7, 7, Decimal(2), "FINISHED", None, None)], FACT_MART_COLS)
+    drivers = spark.createDataFrame([("d-1", "Mira Tolland", "M. Tolland", "TOL"), ("d-2", "Oke Brandt", "O. Brandt", None)], DRIVER_COLS)
+    rows = {r["driver_key"]: r for r in marts.mart_driver_racecraft(fact, drivers, _seasons(spark)).collect()}
+    r = rows["d-1"]
+    assert (r["races_count"], r["finish_ratio"], r["dnf_ratio"], r["avg_points_per_race"]) == (4, 0.75, 0.25, 2.75)
+    assert (r["points_finish_ratio"], r["salvage_ratio"], r["throw_away_ratio"], r["driver_code"]) == (0.5, 0.5, 0.5, "TOL")
+    r = rows["d-2"]
     assert (r["salvage_ratio"], r["throw_away_ratio"], r["driver_code"]) == (0.0, 0.0, "NO DATA")

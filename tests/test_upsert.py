@@ -60,3 +60,11 @@ def test_publish_view(spark):
     from pitwall.sources import publish_view
     publish_view(spark.createDataFrame([(1,)], "k int"), "pitwall_view_test")
     assert spark.sql("SELECT count(*) FROM pitwall_view_test").first()[0] == 1
+
+
+def test_null_key_parts_replace_their_stored_rows(spark):
+    stored = spark.createDataFrame([(1, None, "old"), (1, 2, "old"), (2, None, "old")], "race int, lap int, v string")
+    delta = spark.createDataFrame([(1, None, "new")], "race int, lap int, v string")
+    expected = {(1, None, "new"), (1, 2, "old"), (2, None, "old")}
+    assert {tuple(r) for r in upsert(stored, delta, ["race", "lap"]).collect()} == expected
+    assert {tuple(r) for r in upsert_new_columns(stored, delta, ["race", "lap"]).collect()} == expected
