@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import build, logic_checks, marts, quality, rules
+from pitwall.plans import build, logic_checks, marts, quality, rules, staging, standings
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
 from pitwall.sources.scratch import work_folder
@@ -85,6 +85,37 @@ def stg_driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _models(spark, raw_dir).stg_driver_standings
 
 
+def stg_constructor_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Constructors' awarded points per race."""
+    return staging.stg_constructor_results(read_source(spark, raw_dir, "constructor_results"))
+
+
+def stg_constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Constructors' standings after each race, as published."""
+    return staging.stg_constructor_standings(read_source(spark, raw_dir, "constructor_standings"))
+
+
+def constructor_standings_from_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Constructors' season points, position and wins after each race, derived from the results."""
+    m = _models(spark, raw_dir)
+    return standings.constructor_standings_from_results(m.stg_results, m.stg_races)
+
+
+def rule_constructor_results_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Race and constructor pairs repeated in the constructor results."""
+    return rules.constructor_results_grain(stg_constructor_results(spark, raw_dir))
+
+
+def rule_constructor_standings_size(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Races with more than 24 rows of constructor standings."""
+    return rules.constructor_standings_size(stg_constructor_standings(spark, raw_dir))
+
+
+def rule_constructor_standings_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Race and constructor pairs repeated in the constructor standings."""
+    return rules.constructor_standings_grain(stg_constructor_standings(spark, raw_dir))
+
+
 # (source table, text column, id column) of every duration text that staging parses.
 DURATION_COLUMNS = (
     ("results", "fastestLapTime", "resultId"),

@@ -12,6 +12,7 @@ from pitwall.session import local_session
 RAW_TABLES = (
     "circuits", "race_status", "seasons", "drivers", "constructors", "races", "results",
     "sprint_results", "lap_times", "pit_stops", "qualifying", "drivers_standings",
+    "constructor_results", "constructor_standings",
 )
 
 
