@@ -19,8 +19,8 @@ CELL = [f"cell_{m}" for m in MARGINS]
 # A text has the first topic whose pattern it contains, or the last one.
 TOPICS = (
     ("legal", r"(?i)\b(licen[cs]e|copyright|warranty|liabilit)"),
-    ("contact", r"[\w.+-]+@[\w-]+\.\w|\(\d{3}\) \d{3}-\d{4}"),
-    ("technical", r"\w+ ?= ?[\"']?\w|[{};]\s*\n|\b\d{1,3}(\.\d{1,3}){3}\b"),
+    ("contact", r"[\w.+-]@[\w-]+\.\w|\(\d{3}\) \d{3}-\d{4}"),
+    ("technical", r"\w ?= ?[\"']?\w|[{};]\s*\n|\b\d{1,3}(\.\d{1,3}){3}\b"),
     ("general", ""),
 )
 
@@ -75,14 +75,14 @@ def fit_weights(cells: DataFrame, tolerance: float = 1e-3, rounds_at_once: int =
     return cells
 
 
-def sampling_rates(docs: DataFrame, budget: float = 0.9, exponent: float = 0.7) -> DataFrame:
+def sampling_rates(tokens: DataFrame, budget: float = 0.9, exponent: float = 0.7) -> DataFrame:
     """The cells with ``probability`` and ``repeat``: together they give each cell its target tokens.
 
+    ``tokens`` has the cell and the ``tokens`` of each document.
     ``budget`` is the share of all tokens to keep. A cell that wants more tokens
     than it has keeps all its documents, and ``repeat`` says how often each
     should then count in training (1 for all other cells).
     """
-    tokens = with_cell(docs.select("source", "lang", "text")).withColumn("tokens", word_tokens())
     cells = store(tokens.groupBy(*CELL).agg(F.sum("tokens").alias("tokens")), "cell-tokens")
     cells = fit_weights(tempered_targets(cells, exponent))
     whole = cells.agg(F.sum("tokens")).first()[0] or 0
@@ -105,10 +105,11 @@ def chance(seed: int) -> Column:
 
 def mixture_report(docs: DataFrame, budget: float = 0.9, exponent: float = 0.7, seed: int = 1) -> DataFrame:
     """One row per document: its cell, sampling probability, repeat factor, and whether it was drawn."""
-    rates = sampling_rates(docs, budget, exponent)
-    return with_cell(docs.select("doc_id", "source", "lang", "text")).join(rates, CELL).select(
+    tokens = with_cell(docs.select("doc_id", "source", "lang", "text")).select("doc_id", *CELL, word_tokens().alias("tokens"))
+    tokens = store(tokens, "document-tokens")  # texts are read once
+    return tokens.join(sampling_rates(tokens, budget, exponent), CELL).select(
         "doc_id", F.col("cell_source").alias("source"), F.col("cell_lang").alias("lang"), F.col("cell_topic").alias("topic"),
-        word_tokens().alias("tokens"), "probability", "repeat", (chance(seed) < F.col("probability")).alias("sampled"))
+        "tokens", "probability", "repeat", (chance(seed) < F.col("probability")).alias("sampled"))
 
 
 def sample_mixture(docs: DataFrame, budget: float = 0.9, exponent: float = 0.7, seed: int = 1) -> DataFrame:
@@ -117,6 +118,7 @@ def sample_mixture(docs: DataFrame, budget: float = 0.9, exponent: float = 0.7,
     A NULL text counts as one token and a NULL ``doc_id`` as one id. Repeated
     rows are drawn or left together. An empty table gives an empty sample.
     """
-    rates = sampling_rates(docs, budget, exponent)
+    tokens = with_cell(docs.select("source", "lang", "text")).withColumn("tokens", word_tokens())
+    rates = sampling_rates(tokens, budget, exponent)
     return keep_rows(docs, [*CELL, "probability", "repeat"], lambda rows: with_cell(rows).join(rates, CELL),
                      chance(seed) < F.col("probability"))
