@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import build, logic_checks, marts, quality, rules, staging, standings
+from pitwall.plans import build, comparisons, logic_checks, marts, quality, rules, staging, standings
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
 from pitwall.sources.scratch import work_folder
@@ -101,6 +101,25 @@ def constructor_standings_from_results(spark: SparkSession, raw_dir: str) -> Dat
     return standings.constructor_standings_from_results(m.stg_results, m.stg_races)
 
 
+def standings_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Published standings of both championships against season totals derived from the results."""
+    m = _models(spark, raw_dir)
+    return standings.standings_reconciliation(m.stg_results, m.stg_races, m.raw["drivers_standings"],
+                                              read_source(spark, raw_dir, "constructor_standings"))
+
+
+def stint_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Length, pace and lap-time drift of every stint between pit stops."""
+    m = _models(spark, raw_dir)
+    return comparisons.stint_pace(m.stg_lap_times, m.stg_pit_stops)
+
+
+def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Teammates compared over each season: finishes, qualifying and points."""
+    m = _models(spark, raw_dir)
+    return comparisons.teammate_head_to_head(m.stg_results, m.stg_races, m.qualifying_best)
+
+
 def rule_constructor_results_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Race and constructor pairs repeated in the constructor results."""
     return rules.constructor_results_grain(stg_constructor_results(spark, raw_dir))
