@@ -16,6 +16,7 @@ from pitwall.functions import duration_ms
 from pitwall.plans import build, comparisons, logic_checks, marts, quality, rules, staging, standings
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
+from pitwall.sources.schemas import RAW_SCHEMAS
 from pitwall.sources.scratch import work_folder
 
 
@@ -261,6 +262,11 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.quality_report(_models(spark, raw_dir))
 
 
+def quality_report_with_constructors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The quality report over all tables, those of the constructors' championship included."""
+    return quality.quality_report(RaceModels(spark, raw=read_sources(spark, raw_dir, RAW_SCHEMAS)))
+
+
 def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
                loaded_at=DEFAULT_AS_OF) -> DataFrame:
     """Build and store every table from the whole raw tables; returns the audit rows appended.

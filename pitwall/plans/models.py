@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import marts, rollups, staging, star
 from pitwall.sources import read_sources
-from pitwall.sources.scratch import checkpoint_root
+from pitwall.sources.scratch import work_folder
 
 # Reference time for load times that are missing and for age-based checks:
 # fixed, so that repeated runs give identical results.
@@ -40,18 +40,22 @@ class RaceModels:
         self.case_sensitive_laps = case_sensitive_laps
         self.pad_fraction = pad_fraction
         self.require_all_sessions = require_all_sessions
+        self._stored: set[str] = set()
 
     def materialize(self, *names: str) -> None:
-        """Store the named models once (``checkpoint`` into the session's checkpoint folder).
+        """Store the named models once, as Parquet in a work folder.
 
         For jobs that read one model from several branches: Spark cannot share
         the work between branches that prune different columns, so without this
         the model would be computed once per branch. Later models built from
-        these read the stored rows.
+        these read the stored rows, and of them only the columns they need.
         """
-        checkpoint_root(self.spark)
         for name in names:
-            setattr(self, name, getattr(self, name).checkpoint())
+            if name not in self._stored:
+                path = work_folder(self.spark, name)
+                getattr(self, name).write.parquet(path)
+                setattr(self, name, self.spark.read.parquet(path))
+                self._stored.add(name)
 
     # staging
     @cached_property

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pitwall.operators import checks
-from pitwall.plans import logic_checks, rules
+from pitwall.plans import logic_checks, rules, staging
 from pitwall.plans.declarations import DECLARED
 from pitwall.plans.models import RaceModels
 from pitwall.sources.schemas import RAW_KEYS, RAW_TABLES
@@ -82,6 +82,13 @@ def _count_row(name: str, check: str, column: str, violations: DataFrame, severi
         "failures", F.lit(severity).alias("severity"))
 
 
+def _total_row(name: str, check: str, column: str, violations: DataFrame, severity: str = "error") -> DataFrame:
+    """Like ``_count_row`` for violations that stand for ``n`` rows each."""
+    return violations.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
+        F.lit(name).alias("model_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+        "failures", F.lit(severity).alias("severity"))
+
+
 def declared_check_counts(name: str, df: DataFrame, spec: dict[str, list],
                           lookup: Callable[[str], DataFrame]) -> list[DataFrame]:
     """Failure counts of every check declared for one table."""
@@ -92,8 +99,8 @@ def declared_check_counts(name: str, df: DataFrame, spec: dict[str, list],
     for c in spec.get("unique", []):
         parts.append(_count_row(name, "unique", c, checks.check_unique(df.select(c), c)))
     for c, parent, field in spec.get("relationships", []):
-        parts.append(_count_row(name, "relationships", c,
-                                checks.check_relationship(df.select(c), c, lookup(parent), field)))
+        values = df.groupBy(c).agg(F.count(F.lit(1)).alias("n"))  # a frequent id is looked up once
+        parts.append(_total_row(name, "relationships", c, checks.check_relationship(values, c, lookup(parent), field)))
     for c, parent, field in spec.get("exists_in", []):
         parts.append(_count_row(name, "exists_in_model", c,
                                 checks.check_exists_in(df.select(c), c, lookup(parent), field)))
@@ -140,34 +147,54 @@ RULES: list[tuple[str, Callable[[RaceModels], DataFrame], str]] = [
     ("rule_status_exists_in", rules.rule_status_exists_in, "error"),
 ]
 
-# Grouped rechecks in the report; each counts per rule name.
-LOGIC_CHECKS: list[tuple[str, Callable[[RaceModels], DataFrame]]] = [
-    ("flag_consistency_checks", logic_checks.flag_consistency_checks),
-    ("qualifying_logic_checks", logic_checks.qualifying_logic_checks),
-    ("dimension_logic_checks", logic_checks.dimension_logic_checks),
-    ("status_dimension_checks", logic_checks.status_dimension_checks),
+# Rules on the constructor tables, run if these are given: (name, raw table, staging, function).
+CONSTRUCTOR_RULES = [
+    ("rule_constructor_results_grain", "constructor_results", staging.stg_constructor_results,
+     rules.constructor_results_grain),
+    ("rule_constructor_standings_size", "constructor_standings", staging.stg_constructor_standings,
+     rules.constructor_standings_size),
+    ("rule_constructor_standings_grain", "constructor_standings", staging.stg_constructor_standings,
+     rules.constructor_standings_grain),
+]
+
+# Grouped rechecks in the report, with the rules that each one holds.
+LOGIC_CHECKS: list[tuple[str, Callable[[RaceModels], DataFrame], tuple[str, ...]]] = [
+    ("flag_consistency_checks", logic_checks.flag_consistency_checks,
+     ("lap_anomaly_flag", "qualifying_anomaly_flags", "fastest_lap_cleaned", "fastest_lap_within_laps",
+      "lap_mismatch_flag", "lap_category_values")),
+    ("qualifying_logic_checks", logic_checks.qualifying_logic_checks,
+     ("best_session", "qualified_flags", "sessions_entered", "best_session_values")),
+    ("dimension_logic_checks", logic_checks.dimension_logic_checks,
+     ("circuit_altitude", "circuit_hemisphere", "driver_birthdate", "driver_names", "race_calendar",
+      "race_display_name", "race_datetime", "season_era", "season_name_decade")),
+    ("status_dimension_checks", logic_checks.status_dimension_checks,
+     ("status_integrity", "status_positive_id", "status_key_alignment")),
     ("fact_outcome_check", lambda m: logic_checks.fact_outcome_check(m).select(
-        F.lit("fact_outcome").alias("rule_name"), "race_id")),
-    ("mart_consistency_checks", logic_checks.mart_consistency_checks),
+        F.lit("fact_outcome").alias("rule_name"), "race_id"), ("fact_outcome",)),
+    ("mart_consistency_checks", logic_checks.mart_consistency_checks,
+     ("circuit_mart_reconciles", "circuit_mart_attributes", "circuit_mart_ranges", "driver_mart_attributes",
+      "driver_mart_ranges")),
 ]
 
 # Rules that may fire on sound data and are graded warn in the report.
 WARN_LOGIC_RULES = {"qualifying_anomaly_flags", "lap_anomaly_flag", "qualified_flags", "driver_birthdate"}
 
 
-def _logic_counts(name: str, violations: DataFrame) -> DataFrame:
-    counted = violations.groupBy("rule_name").agg(F.count(F.lit(1)).alias("failures"))
-    return counted.select(
-        F.lit(name).alias("model_name"), col("rule_name").alias("check_name"), F.lit("").alias("column_name"),
-        "failures", F.when(col("rule_name").isin(*WARN_LOGIC_RULES), "warn").otherwise("error").alias("severity"))
+def _logic_counts(name: str, violations: DataFrame, rule_names: tuple[str, ...]) -> DataFrame:
+    """One row per rule from a single aggregation, whether it fired or not."""
+    counts = violations.agg(*[F.count_if(col("rule_name") == rule).alias(rule) for rule in rule_names])
+    return counts.select(F.lit(name).alias("model_name"), F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("check_name"), F.lit("").alias("column_name"), col(rule).alias("failures"),
+                 F.lit("warn" if rule in WARN_LOGIC_RULES else "error").alias("severity")) for rule in rule_names])))
 
 
 def quality_report(m: RaceModels, persist: bool = True) -> DataFrame:
     """Every declared check and business rule over every built table, with failure counts and status.
 
     With ``persist`` the shared models (staged results, laps, rollups, fact
-    and marts) are checkpointed first, so the many checks read stored rows
-    instead of rebuilding them. Grouped rechecks list only the rules that fired.
+    and marts) are stored first, so the many checks read stored rows instead of
+    rebuilding them. Checks that pass have a row too. The rules on constructor
+    tables run if ``m.raw`` holds these.
     """
     if persist:
         m.materialize("stg_results", "stg_lap_times", "stg_pit_stops", "lap_reconciliation", "pit_stop_rollup",
@@ -181,8 +208,11 @@ def quality_report(m: RaceModels, persist: bool = True) -> DataFrame:
         parts.extend(declared_check_counts(name, lookup(name), spec, lookup))
     for name, fn, severity in RULES:
         parts.append(_count_row(name, "rule", "", fn(m), severity))
-    for name, fn in LOGIC_CHECKS:
-        parts.append(_logic_counts(name, fn(m)))
+    for name, table, stage, fn in CONSTRUCTOR_RULES:
+        if table in m.raw:
+            parts.append(_count_row(name, "rule", "", fn(stage(m.raw[table]))))
+    for name, fn, rule_names in LOGIC_CHECKS:
+        parts.append(_logic_counts(name, fn(m), rule_names))
     return grade(reduce(DataFrame.unionByName, parts))
 
 
@@ -226,31 +256,33 @@ def source_check_plan(columns: dict[str, list[str]]) -> list[tuple[str, str, str
 def source_tests(raw: dict[str, DataFrame]) -> DataFrame:
     """Declared not-null, unique and referential checks on every raw table, with failure counts.
 
-    Not-null counts of a table share one scan; uniqueness is one group-by on
-    the key; references are anti joins against the parent's distinct keys.
+    One scan per table counts how often each checked column holds each value,
+    combined on every task before the shuffle; all checks are read off these
+    counts. An id that fills much of a table is thus one row when it is looked
+    up among the parents' keys.
     """
     plan = source_check_plan({t: raw[t].columns for t in RAW_TABLES})
-    parts: list[DataFrame] = []
+    keyed = {(table, column) for table, kind, column, _ in plan if kind != "not_null"}
+    counts = []
     for table in RAW_TABLES:
-        nn = [c for t, k, c, _ in plan if t == table and k == "not_null"]
-        df = raw[table]
-        counts = df.agg(*[F.count_if(col(c).isNull()).alias(f"c{i}") for i, c in enumerate(nn)])
-        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), col(f"c{i}").alias("failures"))
-                            for i, c in enumerate(nn)])
-        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"),
-                                   F.inline(entries)))
-    for table, kind, column, parent in plan:
-        df = raw[table]
-        if kind == "unique":
-            v = checks.check_unique(df.select(column), column)
-        elif kind == "relationships":
-            p_table, p_col = parent
-            v = checks.check_relationship(df.select(column), column, raw[p_table], p_col)
-        else:
-            continue
-        parts.append(v.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("check_name"), F.lit(column).alias("column_name"),
-            "failures"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("check_status", F.when(col("failures") == 0, "pass").otherwise("fail")).select(
-        "table_name", "check_name", "column_name", col("failures").cast("bigint").alias("failures"), "check_status")
+        columns = dict.fromkeys(column for t, _, column, _ in plan if t == table)
+        # a column that is only checked for NULLs needs no distinct values
+        values = [F.struct(F.lit(c).alias("column_name"), (
+            col(c).cast("bigint") if (table, c) in keyed else F.when(col(c).isNotNull(), F.lit(0).cast("bigint"))).alias("value"))
+            for c in columns]
+        counts.append(raw[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*values))))
+    counts = reduce(DataFrame.unionByName, counts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    checked = raw["races"].sparkSession.createDataFrame(
+        [(t, kind, c, ".".join(parent) if parent else None) for t, kind, c, parent in plan],
+        "table_name string, check_name string, column_name string, parent string")
+    parents = reduce(DataFrame.unionByName, [
+        raw[table].select(F.lit(f"{table}.{key}").alias("parent"), col(key).cast("bigint").alias("value"))
+        for table, key in sorted({parent for *_, parent in plan if parent})]).distinct().withColumn("known", F.lit(True))
+    value, n = col("value"), col("n")
+    failed = (F.when(col("check_name") == "not_null", F.when(value.isNull(), n))
+              .when(col("check_name") == "unique", F.when(value.isNotNull() & (n > 1), 1))
+              .otherwise(F.when(value.isNotNull() & col("known").isNull(), n)))
+    found = checked.join(counts, ["table_name", "column_name"], "left").join(parents, ["parent", "value"], "left")
+    return found.groupBy("table_name", "check_name", "column_name").agg(F.coalesce(F.sum(failed), F.lit(0)).alias("failures")) \
+        .withColumn("check_status", F.when(col("failures") == 0, "pass").otherwise("fail")) \
+        .select("table_name", "check_name", "column_name", "failures", "check_status")

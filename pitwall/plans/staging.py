@@ -106,20 +106,15 @@ def stg_races(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
-    """Typed and keyed race results, before deduplication (one row per raw row)."""
+def typed_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
+    """Typed race results without surrogate keys (one row per raw row)."""
     fastest = int_from_text("fastestLap", 15)
     laps = col("laps")
     return raw.select(
-        surrogate_key("resultId").alias("race_result_surrogate_key"),
         col("resultId").alias("race_result_id"),
-        surrogate_key("raceId").alias("race_surrogate_key"),
         col("raceId").alias("race_id"),
-        surrogate_key("driverId").alias("driver_surrogate_key"),
         col("driverId").alias("driver_id"),
-        surrogate_key("constructorId").alias("constructor_surrogate_key"),
         col("constructorId").alias("constructor_id"),
-        surrogate_key("statusId").alias("race_status_surrogate_key"),
         col("statusId").alias("race_status_id"),
         col("number").alias("car_number"),
         col("grid").alias("race_grid_position"),
@@ -138,6 +133,22 @@ def clean_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     )
 
 
+def with_result_keys(results: DataFrame) -> DataFrame:
+    """Put the surrogate key of each id of typed results in front of it."""
+    keyed = {"race_result_id", "race_id", "driver_id", "constructor_id", "race_status_id"}
+    columns = []
+    for name in results.columns:
+        if name in keyed:
+            columns.append(surrogate_key(name).alias(name.removesuffix("_id") + "_surrogate_key"))
+        columns.append(col(name))
+    return results.select(*columns)
+
+
+def clean_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
+    """Typed and keyed race results, before deduplication (one row per raw row)."""
+    return with_result_keys(typed_results(raw, pad_fraction))
+
+
 def result_ranking() -> tuple:
     """Ranking of copies of one race entry: most points, then most laps (NULL as 0), then lowest id."""
     return (
@@ -164,9 +175,10 @@ def stg_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     Copies of an entry are ranked by ``result_ranking()``; the winner keeps the
     number of copies in ``duplicate_race_result_count``. The output is hash
     partitioned on ``(race_id, driver_id)``, the grain every later join uses.
+    Keys are hashed after the copies are resolved, so they are not shuffled.
     """
-    return keep_best_row(clean_results(raw, pad_fraction), ["race_id", "driver_id"], result_ranking(),
-                         count_col="duplicate_race_result_count")
+    return with_result_keys(keep_best_row(typed_results(raw, pad_fraction), ["race_id", "driver_id"], result_ranking(),
+                                          count_col="duplicate_race_result_count"))
 
 
 def stg_sprint_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
