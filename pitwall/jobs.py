@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import build, comparisons, logic_checks, marts, quality, rules, staging, standings
+from pitwall.plans import build, comparisons, constructors, logic_checks, marts, quality, rules, staging, standings
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
 from pitwall.sources.schemas import RAW_SCHEMAS
 from pitwall.sources.scratch import work_folder
+from pitwall.sources.warehouse import Warehouse
 
 
 def _models(spark: SparkSession, raw_dir: str) -> RaceModels:
@@ -267,6 +268,22 @@ def quality_report_with_constructors(spark: SparkSession, raw_dir: str) -> DataF
     return quality.quality_report(RaceModels(spark, raw=read_sources(spark, raw_dir, RAW_SCHEMAS)))
 
 
+def constructor_championship_load(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                                  by_day: bool = False) -> DataFrame:
+    """Load what is new in both constructor tables; returns the current record per race and constructor.
+
+    Without ``warehouse_dir`` the load starts from empty tables in a new folder.
+    ``by_day`` makes each calendar day a run of its own, with the same result.
+    """
+    wh = Warehouse(spark, warehouse_dir or work_folder(spark, "constructors"))
+    raw = read_sources(spark, raw_dir, ["constructor_results", "constructor_standings"])
+    if by_day:
+        constructors.load_by_day(raw, wh)
+    else:
+        constructors.load_constructors(raw, wh, DEFAULT_AS_OF)
+    return constructors.championship(wh.read("stg_constructor_results"), wh.read("stg_constructor_standings"))
+
+
 def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
                loaded_at=DEFAULT_AS_OF) -> DataFrame:
     """Build and store every table from the whole raw tables; returns the audit rows appended.

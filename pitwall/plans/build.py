@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.plans.constructors import LOGGED as LOGGED_CONSTRUCTORS, merge_new
 from pitwall.plans.contracts import GOLD_CONTRACTS
 from pitwall.plans.models import RaceModels
 from pitwall.sources import conform, read_sources
@@ -39,7 +40,10 @@ BUILD_ORDER = tuple(name for level in BUILD_LEVELS for name in level)
 
 def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at: datetime,
                models: RaceModels | None = None) -> DataFrame:
-    """Build and store every table; append and return one audit row per logged model."""
+    """Build and store every table; append and return one audit row per logged model.
+
+    The staged constructor tables are stored too if ``models`` has their raw tables.
+    """
     m = models or RaceModels(spark, raw=read_sources(spark, raw_dir))
     wh = Warehouse(spark, warehouse_dir)
     run_id = wh.next_run()
@@ -53,5 +57,6 @@ def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at:
         for name in level:
             # downstream models read the stored rows, not the lineage that produced them
             setattr(m, name, spark.read.parquet(written[name][0]))
+    written.update(wh.write_many(merge_new(m.raw, lambda name: None, use_incremental=False), run_id))
     wh.commit(written, run_id, loaded_at)
-    return wh.append_audit({n: written[n][1] for n in LOGGED_MODELS}, loaded_at)
+    return wh.append_audit({n: written[n][1] for n in (*LOGGED_MODELS, LOGGED_CONSTRUCTORS) if n in written}, loaded_at)

@@ -31,6 +31,7 @@ from pitwall.operators import keep_best_row, refresh_groups, upsert
 from pitwall.operators.upsert import high_water_mark, new_rows
 from pitwall.plans import rollups, staging, star, marts
 from pitwall.plans.build import LOGGED_MODELS
+from pitwall.plans.constructors import LOGGED as LOGGED_CONSTRUCTORS, merge_new
 from pitwall.plans.contracts import GOLD_CONTRACTS
 from pitwall.plans.models import DEFAULT_AS_OF
 from pitwall.sources import conform
@@ -70,7 +71,7 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
 
     With ``use_incremental=False`` every raw row (with or without a load time)
     is treated as new: all groups are rebuilt and upserted, and stored rows
-    with no counterpart stay. Independent tables are written concurrently,
+    with no counterpart stay. The constructor tables are optional in ``raw``. Independent tables are written concurrently,
     level by level.
     """
     run_id = warehouse.next_run()
@@ -118,6 +119,7 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
                                        staging.stg_driver_standings(delta("stg_driver_standings")),
                                        ["driver_standing_id"]),
     })
+    level1.update(merge_new(raw, stored, use_incremental))
     s1 = save_all(level1)
 
     # 2. best result of each touched entry from all its copies; pit and qualifying rollups; dimensions
@@ -175,7 +177,7 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
     })
 
     warehouse.commit(written, run_id, loaded_at)
-    return warehouse.append_audit({n: written[n][1] for n in LOGGED_MODELS}, loaded_at)
+    return warehouse.append_audit({n: written[n][1] for n in (*LOGGED_MODELS, LOGGED_CONSTRUCTORS) if n in written}, loaded_at)
 
 
 def reprocess_all(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse,
