@@ -1,9 +1,10 @@
 """Removing lines that repeat, word for word or nearly so, across a corpus.
 
 Each distinct line gets a MinHash signature of its character sequences. Lines
-that agree in a whole band of the signature are proposed as similar to one
-line of that band, checked on their exact sets, and joined into components; of
-each component only the first line in the corpus stays.
+that agree in a whole band of the signature may be similar. They are compared
+on their exact sets: first with one line of the band, then with all its lines
+that are not connected yet. Similar lines are joined into components; of each
+component only the first line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -86,12 +87,32 @@ def _bands(batches):
 
 def _similar(batches):
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = np.unique(char_shingles([a])[0]), np.unique(char_shingles([b])[0])
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(common >= SIMILARITY * (len(a) + len(b) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for first in range(0, len(batch), LINES_AT_ONCE):
+            part = batch.slice(first, LINES_AT_ONCE)
+            yield part.select(["a", "b"]).filter(pa.array(similar(part.column(2).to_pylist(), part.column(3).to_pylist())))
+
+
+def similar(a: list[str], b: list[str]) -> np.ndarray:
+    """Whether each line of ``a`` reaches the similarity with the line of ``b`` in its place, for up to 512 pairs."""
+    def sets(lines):
+        hashes, owner = char_shingles(lines)
+        return np.unique(owner.astype(np.uint64) << np.uint64(55) | hashes >> np.uint64(9))
+
+    def sizes(members):
+        return np.bincount((members >> np.uint64(55)).astype(np.int64), minlength=len(a))
+    a_sets, b_sets = sets(a), sets(b)
+    common = sizes(np.intersect1d(a_sets, b_sets, assume_unique=True))
+    return common >= SIMILARITY * (sizes(a_sets) + sizes(b_sets) - common)
+
+
+def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (a, b) of keys whose lines reach the similarity."""
+    pairs = store(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
+    keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key")))
+    texts = key_filter(keys, "key")(lines.select("key", "line")).groupBy("key").agg(F.first("line").alias("line"))
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a") \
+        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+    return both.select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long")
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
@@ -100,13 +121,19 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     in_band = Window.partitionBy("band")
     # Another member of each band serves as its hub, so near copies meet through several lines.
     hub = F.min(F.struct(F.xxhash64("band", "key").alias("draw"), "key")).over(in_band)
-    banded = lines.select("key", "line").mapInArrow(_bands, "key long, band long").withColumn("hub", hub["key"])
-    pairs = store(banded.where("key != hub").select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct(), "line-pairs")
-    keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key")))
-    texts = key_filter(keys, "key")(lines.select("key", "line")).groupBy("key").agg(F.first("line").alias("line"))
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a") \
-        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-    return connected_components(both.select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long"))
+    banded = store(lines.select("key", "line").mapInArrow(_bands, "key long, band long")
+                   .withColumns({"low": F.min("key").over(in_band), "high": F.max("key").over(in_band), "hub": hub["key"]})
+                   .where("low != high").drop("low", "high"), "line-bands")
+    near = store(verified(banded.where("key != hub").selectExpr("key AS a", "hub AS b"), lines), "hub-lines")
+
+    groups = connected_components(near)
+    apart = banded.select("key", "band").join(groups.withColumnRenamed("node", "key"), "key", "left") \
+        .withColumn("component", F.coalesce("component", "key"))
+    apart = store(apart.withColumns({"low": F.min("component").over(in_band), "high": F.max("component").over(in_band)})
+                  .where("low != high").select("band", "key", "component").distinct(), "bands-apart")
+    x, y = (apart.select("band", F.col("key").alias(k), F.col("component").alias(f"{k}_component")) for k in "ab")
+    across = x.join(y, "band").where("a > b AND a_component != b_component")
+    return connected_components(near.unionByName(verified(across.select("a", "b"), lines)))
 
 
 def without(text: Column, dropped: Column) -> Column:

@@ -107,6 +107,27 @@ def test_repeated_lines(spark):
     assert out == {0: f"first\n{line}\n\nend", 1: "second", 2: None, 3: "", 4: "\n\nthird", 5: "漢"}
 
 
+def test_similar_lines_meet_within_a_family_of_less_similar_ones(spark):
+    def letters(seed, n):
+        return "".join(random.Random(str(seed)).choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    def shingles(line):
+        return {line[i:i + fuzzy_lines.SHINGLE_CHARS] for i in range(len(line) - fuzzy_lines.SHINGLE_CHARS + 1)}
+
+    def likeness(a, b):
+        return len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    stem, lines = letters("stem", 500), []
+    for i in range(60):  # all share the stem; lines 2 i and 2 i + 1 also share a part of the rest
+        rest = letters(i, 70)
+        lines += [stem + rest, stem + rest[:24] + letters(-i - 1, 46)]
+    assert likeness(lines[0], lines[1]) > 0.8 > likeness(lines[0], lines[2]) > 0.76
+    docs = table(spark, lines)
+    keys = {r["key"]: r["doc_id"] for r in fuzzy_lines.lines_of(docs).collect()}
+    component = {keys[r["node"]]: r["component"] for r in fuzzy_lines.similar_lines(docs).collect()}
+    linked = sum(2 * i in component and component[2 * i] == component.get(2 * i + 1) for i in range(60))
+    assert linked >= 0.97 * 60 and len(set(component.values())) == linked
+
+
 # Secrets
 
 def test_secrets_equal_full_scan(spark):
