@@ -3,7 +3,8 @@
 Iterative proportional fitting: the tokens of every (source, language, topic)
 cell are scaled to the target shares of each column in turn until all hold at
 once. The fitted weight of a cell, against the tokens it has, gives every
-document its sampling probability.
+document its sampling probability. Documents of cells that have too few tokens
+are drawn several times.
 """
 
 from __future__ import annotations
@@ -79,22 +80,14 @@ def sampling_rates(tokens: DataFrame, budget: float = 0.9, exponent: float = 0.7
     """The cells with ``probability`` and ``repeat``: together they give each cell its target tokens.
 
     ``tokens`` has the cell and the ``tokens`` of each document.
-    ``budget`` is the share of all tokens to keep. A cell that wants more tokens
-    than it has keeps all its documents, and ``repeat`` says how often each
-    should then count in training (1 for all other cells).
+    ``budget`` is the size of the sample as a share of all tokens. A cell that
+    wants more tokens than it has gives all its documents, and ``repeat`` says
+    how often each on average (1 for all other cells).
     """
     cells = store(tokens.groupBy(*CELL).agg(F.sum("tokens").alias("tokens")), "cell-tokens")
     cells = fit_weights(tempered_targets(cells, exponent))
     whole = cells.agg(F.sum("tokens")).first()[0] or 0
-    wanted, scale = budget * whole, budget * whole
-    for _ in range(30):  # raise the scale of the cells that can still give more, until the budget is met
-        full = F.col("weight") * scale >= F.col("tokens")
-        kept, open_weight = cells.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)),
-                                      F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
-        if not open_weight or abs(kept + open_weight * scale - wanted) <= 1e-6 * wanted:
-            break
-        scale = (wanted - kept) / open_weight
-    rate = F.col("weight") * scale / F.col("tokens")
+    rate = F.col("weight") * (budget * whole) / F.col("tokens")
     return cells.select(*CELL, F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("repeat"))
 
 
@@ -103,22 +96,29 @@ def chance(seed: int) -> Column:
     return (F.xxhash64(F.lit(seed), "doc_id").cast("double") / 2.0**64) + 0.5
 
 
+def copies(seed: int) -> Column:
+    """How often a document is drawn: its rate, rounded up or down by chance so that the average is right."""
+    return F.floor(F.col("probability") * F.col("repeat") + chance(seed)).cast("int")
+
+
 def mixture_report(docs: DataFrame, budget: float = 0.9, exponent: float = 0.7, seed: int = 1) -> DataFrame:
-    """One row per document: its cell, sampling probability, repeat factor, and whether it was drawn."""
+    """One row per document: its cell, sampling probability, repeat factor, whether it was drawn, and how often."""
     tokens = with_cell(docs.select("doc_id", "source", "lang", "text")).select("doc_id", *CELL, word_tokens().alias("tokens"))
     tokens = store(tokens, "document-tokens")  # texts are read once
     return tokens.join(sampling_rates(tokens, budget, exponent), CELL).select(
         "doc_id", F.col("cell_source").alias("source"), F.col("cell_lang").alias("lang"), F.col("cell_topic").alias("topic"),
-        "tokens", "probability", "repeat", (chance(seed) < F.col("probability")).alias("sampled"))
+        "tokens", "probability", "repeat", (copies(seed) > 0).alias("sampled"), copies(seed).alias("copies"))
 
 
 def sample_mixture(docs: DataFrame, budget: float = 0.9, exponent: float = 0.7, seed: int = 1) -> DataFrame:
-    """The drawn documents, with their own columns.
+    """The drawn documents, with their own columns; one that is drawn several times gives as many equal rows.
 
     A NULL text counts as one token and a NULL ``doc_id`` as one id. Repeated
     rows are drawn or left together. An empty table gives an empty sample.
     """
     tokens = with_cell(docs.select("source", "lang", "text")).withColumn("tokens", word_tokens())
     rates = sampling_rates(tokens, budget, exponent)
-    return keep_rows(docs, [*CELL, "probability", "repeat"], lambda rows: with_cell(rows).join(rates, CELL),
-                     chance(seed) < F.col("probability"))
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return with_cell(rows).join(rates, CELL).withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies(seed))))
+    return keep_rows(docs, [*CELL, "probability", "repeat", "copy"], drawn, F.col("copy"))

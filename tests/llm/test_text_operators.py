@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -235,6 +236,18 @@ def test_mixture_reaches_its_targets(spark):
     assert mixture.sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_drawn_documents_have_the_target_shares(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join(made_up_words(i, 10)), draw.choices(["en", "de", "fr"], [7, 2, 1])[0],
+             "large" if i % 3 == 0 else f"s{i % 20}", None) for i in range(3000)]
+    drawn = mixture.sample_mixture(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert abs(len(drawn) / len(rows) - 0.9) < 0.02
+    for column in (2, 3):
+        have, got = Counter(r[column] for r in rows), Counter(r[column] for r in drawn)  # all texts are equally long
+        whole = sum(n ** 0.7 for n in have.values())
+        assert all(abs(got[k] / len(drawn) - n ** 0.7 / whole) < 0.02 for k, n in have.items())
+
+
 # Toxicity
 
 def test_toxicity_learns_insults_and_not_groups(spark):
