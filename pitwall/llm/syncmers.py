@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 RUN = 6
 PIECE = r"\S{1,6}"
-SKETCH = 64
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -26,7 +25,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """(position, hash) of each anchor; positions count pieces from the start of the text.
+    """(position, hash) of each anchor; the position is the number of its last piece, from 0.
 
     The text is preceded by empty pieces, so even a single piece gives an
     anchor. NULL, empty and white texts have none.
@@ -49,24 +48,31 @@ def anchors(text: Column) -> Column:
     return let(pieces, lambda p: F.when(F.size(p) > 0, let(F.concat(padding, p), of)).otherwise(F.array()))
 
 
-def fingerprint(text: Column) -> Column:
-    """The smallest 64 distinct anchor hashes of the whole text, as 8 hexadecimal digits each."""
-    hashes = F.array_distinct(F.transform(anchors(text), lambda a: F.substring(F.lpad(F.hex(a["hash"]), 16, "0"), 1, 8)))
-    return F.array_join(F.slice(F.sort_array(hashes), 1, SKETCH), "")
+def matches(a: Column, b: Column) -> Column:
+    """(position, other) for each anchor hash that two texts share: where it stands in each of them.
 
+    A hash that repeats within a text gives one pair. Pairs are ordered by
+    position; a shared passage shows as pairs at a constant distance.
+    """
+    def side(anchors, number):
+        return F.transform(anchors, lambda x: F.struct(x["hash"].alias("hash"), F.lit(number).alias("side"), x["position"].alias("position")))
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two fingerprinted texts have in common (0 to 1; equal fingerprints: 1)."""
-    def parts(value):
-        return F.regexp_extract_all(value, F.lit(".{8}"), F.lit(0))
+    def neighbours(both):
+        def pair(x, i):
+            after = F.get(both, i + 1)
+            return F.when((x["hash"] == after["hash"]) & (x["side"] < after["side"]),
+                          F.struct(x["position"].alias("position"), after["position"].alias("other")))
+        return F.filter(F.transform(both, pair), lambda p: p.isNotNull())
+    return F.sort_array(let(F.sort_array(F.concat(side(a, 0), side(b, 1))), neighbours))
 
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of distinct anchor hashes that two texts have in common (0 to 1; two texts without anchors: 1)."""
     def compare(x, y):
-        lowest = F.slice(F.sort_array(F.array_union(x, y)), 1, SKETCH)
-        common = F.size(F.array_intersect(lowest, F.array_intersect(x, y)))
-        return let(lowest, lambda u: common / F.greatest(F.size(u), F.lit(1)))
-    return F.when(a == b, 1.0).otherwise(let(parts(a), lambda x: let(parts(b), lambda y: compare(x, y))))
+        return let(F.size(F.array_intersect(x, y)), lambda n: F.when(F.size(x) + F.size(y) == 0, 1.0).otherwise(n / (F.size(x) + F.size(y) - n)))
+    return let(F.array_distinct(a["hash"]), lambda x: let(F.array_distinct(b["hash"]), lambda y: compare(x, y)))
 
 
 def add_fingerprint(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Every row with the ``fingerprint`` of its text; an existing column of that name is replaced."""
-    return docs.withColumn("fingerprint", fingerprint(F.col(text_column)))
+    """Every row with all anchors of its text as ``fingerprint``; an existing column of that name is replaced."""
+    return docs.withColumn("fingerprint", anchors(F.col(text_column)))

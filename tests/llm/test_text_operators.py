@@ -196,16 +196,29 @@ def test_pseudonyms_keep_format_and_links(spark):
 
 # Fingerprints
 
+FINGERPRINTS = ", ".join(f"{c} array<struct<position: int, hash: bigint>>" for c in "ab")
+
+
 def test_fingerprints(spark):
     words = made_up_words(9, 300)
     texts = [" ".join(words), " ".join(words), " ".join([*words[:200], *made_up_words(8, 100)]), " ".join(made_up_words(7, 300)), *ODD_TEXTS]
     prints = {r["doc_id"]: r["fingerprint"] for r in syncmers.add_fingerprint(table(spark, texts)).collect()}
-    assert prints[0] == prints[1] and prints[4] == prints[5] == "" and prints[7]
-    pairs = spark.createDataFrame([(prints[0], prints[i]) for i in (1, 2, 3)], "a string, b string")
+    assert prints[0] == prints[1] and prints[4] == prints[5] == [] and prints[7]
+    pairs = spark.createDataFrame([(prints[0], prints[i]) for i in (1, 2, 3)], FINGERPRINTS)
     same, edited, other = (r[0] for r in pairs.select(syncmers.likeness(F.col("a"), F.col("b"))).collect())
     assert same == 1 and 0.3 < edited < 0.7 and other < 0.1
 
 
+def test_a_short_passage_is_found_in_long_texts(spark):
+    passage = made_up_words(1, 40)
+    texts = [" ".join([*made_up_words(2, 3000), *passage, *made_up_words(3, 3000)]), " ".join([*made_up_words(4, 5000), *passage])]
+    a, b = (r["fingerprint"] for r in syncmers.add_fingerprint(table(spark, texts)).orderBy("doc_id").collect())
+    row = spark.createDataFrame([(a, b)], FINGERPRINTS).select(
+        syncmers.matches(F.col("a"), F.col("b")).alias("found"), syncmers.likeness(F.col("a"), F.col("b")).alias("likeness")).first()
+    shifts = Counter(m["other"] - m["position"] for m in row["found"])
+    assert shifts.most_common(1)[0][1] >= 8 and row["likeness"] > 0
+
+
 # Shards
 
 def test_shards_are_contiguous_and_balanced(spark):
