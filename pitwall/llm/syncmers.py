@@ -1,7 +1,8 @@
 """Fingerprints of texts from closed syncmers.
 
-A text is read as pieces of up to six characters that do not cross white
-space. A run of six pieces is an anchor if, among its five inner pairs of
+A text is read as pieces that do not cross white space: words of up to eleven
+characters, and the twelve characters from every position of longer ones, so
+pieces do not depend on what stands before them. A run of six pieces is an anchor if, among its five inner pairs of
 neighbours, the pair with the smallest hash lies at the start or the end of
 the run. Whether a run is chosen depends on that run alone, so an edit changes
 only the anchors that it touches, and equal passages have equal anchors
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = 6
-PIECE = r"\S{1,6}"
+PIECE = r"(?=(\S{12}|(?<!\S)\S{1,11}(?!\S)))\S"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,7 +31,7 @@ def anchors(text: Column) -> Column:
     The text is preceded by empty pieces, so even a single piece gives an
     anchor. NULL, empty and white texts have none.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1))
 
     def of(padded: Column) -> Column:
         pairs = F.transform(padded, lambda piece, i: F.xxhash64(piece, F.get(padded, i + 1)))

@@ -219,6 +219,12 @@ def test_a_short_passage_is_found_in_long_texts(spark):
     assert shifts.most_common(1)[0][1] >= 8 and row["likeness"] > 0
 
 
+def test_an_insertion_changes_few_anchors_of_a_text_without_spaces(spark):
+    text = "".join(random.Random(6).choices([chr(c) for c in range(0x4E00, 0x5200)], k=3000))
+    a, b = (r["fingerprint"] for r in syncmers.add_fingerprint(table(spark, [text, text[:5] + "x" + text[5:]])).orderBy("doc_id").collect())
+    assert spark.createDataFrame([(a, b)], FINGERPRINTS).select(syncmers.likeness(F.col("a"), F.col("b"))).first()[0] > 0.98
+
+
 # Shards
 
 def test_shards_are_contiguous_and_balanced(spark):
