@@ -1,10 +1,11 @@
 """Removing lines that repeat, word for word or nearly so, across a corpus.
 
 Each distinct line gets a MinHash signature of its character sequences. Lines
-that agree in a whole band of the signature may be similar. They are compared
-on their exact sets: first with one line of the band, then with all its lines
-that are not connected yet. Similar lines are joined into components; of each
-component only the first line in the corpus stays.
+that agree in a whole band of the signature may be similar; short lines also
+have a signature of shorter sequences. They are compared on their exact sets:
+first with one line of the band, then with all its lines that are not connected
+yet. Similar lines are joined into components; of each component only the first
+line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pitwall.llm.key_filter import key_filter
 from pitwall.llm.rows import store
 
 SHINGLE_CHARS = 9
+SHORT_LINE, SHORT_SHINGLE_CHARS = 200, 3  # in a line below this length, one change would break too many long sequences
 BANDS, ROWS = 12, 5  # lines of similarity 0.8 agree in some band in 99 of 100 cases, of 0.9 nearly always
 SIMILARITY = 0.8
 LINES_AT_ONCE = 500
@@ -45,12 +47,12 @@ def char_shingles(lines: list[str], n: int = SHINGLE_CHARS) -> tuple[np.ndarray,
     return (hashes ^ (hashes >> np.uint64(29)))[inside], np.repeat(np.arange(len(lines)), lengths - n + 1)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
+def band_keys(lines: list[str], n: int = SHINGLE_CHARS) -> np.ndarray:
     """``BANDS`` hashes for each line: shingles fall into bins, the smallest of each bin is the signature.
 
     An empty bin borrows from the next one that is not.
     """
-    hashes, owner = char_shingles(lines)
+    hashes, owner = char_shingles(lines, n)
     bins, empty = BANDS * ROWS, np.uint64(1 << 32)
     signature = np.full(len(lines) * bins, empty)
     np.minimum.at(signature, owner * bins + ((hashes >> np.uint64(32)) % np.uint64(bins)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF))
@@ -59,7 +61,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
     while step < bins:
         signature = np.where(signature == empty, np.roll(signature, -step, axis=1), signature)
         step *= 2
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64) + np.uint64(n * BANDS), (len(lines), 1))
     for row in range(ROWS):
         keys = (keys ^ signature[:, row::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
@@ -78,24 +80,31 @@ def _bands(batches):
     for batch in batches:
         new = {k: line for k, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if k not in seen}
         seen |= new.keys()
-        keys, lines = np.fromiter(new, np.int64, len(new)), list(new.values())
-        for first in range(0, len(lines), LINES_AT_ONCE):
-            part = slice(first, first + LINES_AT_ONCE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(keys[part], BANDS)), pa.array(band_keys(lines[part]).ravel())], names=["key", "band"])
+        short = {k: line for k, line in new.items() if len(line) < SHORT_LINE}
+        for signed, n in ((new, SHINGLE_CHARS), (short, SHORT_SHINGLE_CHARS)):
+            keys, lines = np.fromiter(signed, np.int64, len(signed)), list(signed.values())
+            for first in range(0, len(lines), LINES_AT_ONCE):
+                part = slice(first, first + LINES_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys[part], BANDS)), pa.array(band_keys(lines[part], n).ravel())], names=["key", "band"])
 
 
 def _similar(batches):
     for batch in batches:
         for first in range(0, len(batch), LINES_AT_ONCE):
             part = batch.slice(first, LINES_AT_ONCE)
-            yield part.select(["a", "b"]).filter(pa.array(similar(part.column(2).to_pylist(), part.column(3).to_pylist())))
+            a, b = part.column(2).to_pylist(), part.column(3).to_pylist()
+            keep = similar(a, b)
+            short = [i for i in np.flatnonzero(~keep) if max(len(a[i]), len(b[i])) < SHORT_LINE]
+            if short:
+                keep[short] = similar([a[i] for i in short], [b[i] for i in short], SHORT_SHINGLE_CHARS)
+            yield part.select(["a", "b"]).filter(pa.array(keep))
 
 
-def similar(a: list[str], b: list[str]) -> np.ndarray:
+def similar(a: list[str], b: list[str], n: int = SHINGLE_CHARS) -> np.ndarray:
     """Whether each line of ``a`` reaches the similarity with the line of ``b`` in its place, for up to 512 pairs."""
     def sets(lines):
-        hashes, owner = char_shingles(lines)
+        hashes, owner = char_shingles(lines, n)
         return np.unique(owner.astype(np.uint64) << np.uint64(55) | hashes >> np.uint64(9))
 
     def sizes(members):

@@ -108,6 +108,13 @@ def test_repeated_lines(spark):
     assert out == {0: f"first\n{line}\n\nend", 1: "second", 2: None, 3: "", 4: "\n\nthird", 5: "漢"}
 
 
+def test_short_lines_that_differ_in_a_character_or_number_repeat(spark):
+    texts = ["Copyright (c) 2019 The Example Authors", "Copyright (c) 2021 The Example Authors", "Please read the manual first.",
+             "Please read the manual first!", "Please write the report today.", "Copyright law is a broad field of study"]
+    out = texts_by_id(fuzzy_lines.drop_repeated_lines(table(spark, texts)))
+    assert out == {0: texts[0], 1: "", 2: texts[2], 3: "", 4: texts[4], 5: texts[5]}
+
+
 def test_similar_lines_meet_within_a_family_of_less_similar_ones(spark):
     def letters(seed, n):
         return "".join(random.Random(str(seed)).choices("abcdefghijklmnopqrstuvwxyz", k=n))
