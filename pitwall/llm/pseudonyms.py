@@ -69,9 +69,28 @@ def with_check_digit(number: Column, final: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def card_readings(value: Column) -> Column:
+    """(rank, before, card, after) for each row of whole digit groups that is a valid card number, longest first."""
+    groups = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
+
+    def reading(parts, first, n):
+        before = F.array_join(F.slice(parts, 1, first - 1), "")
+        card = F.regexp_replace(F.array_join(F.slice(parts, first, n), ""), "[ -]$", "")
+        return F.struct((-F.length(F.regexp_replace(card, r"\D", ""))).alias("rank"), before.alias("before"), card.alias("card"),
+                        F.substring(value, F.length(before) + F.length(card) + 1, F.length(value)).alias("after"))
+
+    def valid(r):
+        head = F.substring(r["card"], F.lit(1), F.length(r["card"]) - 1)
+        return r["rank"].between(-19, -13) & (with_check_digit(head, head) == r["card"])
+    return let(groups, lambda parts: F.sort_array(F.filter(F.flatten(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda first: F.transform(
+        F.sequence(F.lit(1), F.size(parts) - first + 1), lambda n: reading(parts, first, n)))), valid)))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement of one detected value; numbers that fail their check stay as they are."""
-    head = F.substring(value, F.lit(1), F.length(value) - 1)
+    def new_card(r):
+        head = permute_text(F.substring(r["card"], F.lit(1), F.length(r["card"]) - 1), key)
+        return F.concat(r["before"], let(head, lambda h: with_check_digit(h, h)), r["after"])
     octets = F.split(value, r"\.")
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda a, o: a * 256 + o.cast("long"))
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
@@ -85,8 +104,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(F.date_format(new_day, "yyyy-MM-dd"), value))
         .when(value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), let(F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 0), lambda country: F.concat(
             country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key))))
-        .when(with_check_digit(head, F.right(value, F.lit(1))) == value, let(permute_text(head, key), lambda h: with_check_digit(h, h)))
-        .otherwise(value)
+        .otherwise(F.coalesce(let(F.get(card_readings(value), F.lit(0)), new_card), value))
     )
 
 
@@ -95,7 +113,7 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
 
     Found are e-mail addresses (the part before ``@`` is replaced), internet
     addresses, ISO dates, telephone and social security numbers, and card
-    numbers with a right check digit. NULL texts stay NULL; texts without such
+    numbers with a right check digit, also next to a code or an expiry date. NULL texts stay NULL; texts without such
     values stay as they are; an existing column ``n_pseudonyms`` is replaced.
     Whoever has ``key`` can undo the permutation, so keep it secret.
     """

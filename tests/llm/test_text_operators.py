@@ -201,6 +201,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[i + 4] for i in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Made-up card details around a well-known test number.
+    texts = ["4111 1111 1111 1111 123", "4111 1111 1111 1111 12/25", "4111-1111-1111-1111", "77 4111 1111 1111 1111"]
+    out = texts_by_id(pseudonyms.pseudonymize(table(spark, texts), "key"))
+    cards = [re.fullmatch(p, out[i])[1] for i, p in enumerate([r"(.{19}) 123", r"(.{19}) 12/25", r"(.{19})", r"77 (.{19})"])]
+    assert "1111 1111" not in " ".join(cards) and cards[0] == cards[1] == cards[3]
+
+
 # Fingerprints
 
 FINGERPRINTS = ", ".join(f"{c} array<struct<position: int, hash: bigint>>" for c in "ab")
