@@ -100,7 +100,7 @@ def default_rules() -> list[Rule]:
         Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
         Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40),
         Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 15),
-        Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+        Rule("url_login", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
     ]
 
 

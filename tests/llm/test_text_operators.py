@@ -150,6 +150,12 @@ def test_secrets_equal_full_scan(spark):
     assert sum(map(len, got.values())) == 6
 
 
+def test_long_tokens_in_addresses_are_found():
+    # Made-up tokens.
+    rule = next(r for r in secrets.default_rules() if r.kind == "url_login")
+    assert all(rule.spans(f"https://{login}@host/x.git") for login in ("me:" + "t0" * 47, "t0" * 47 + ":none"))
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [{"aki", "kia"}]
     assert secrets.trigram_query("[0-9a-f]{32,}") == []
