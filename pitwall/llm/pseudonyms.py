@@ -16,10 +16,15 @@ from pitwall.llm.syncmers import let
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
+_DAY, _MONTH = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])"
+YEAR_LAST = r"(?<![\d./-])(?:" + "|".join(
+    rf"(?:{_DAY}{s}{_MONTH}|{_MONTH}{s}{_DAY}){s}(?:19|20)\d\d" for s in (r"\.", "/", "-")) + r")(?!\d)"
+ABROAD = r"(?<![\w+])(?:\+(?!\d+\.\d+(?![\d.]))[1-9]|00[1-9]\d{0,2}[ -]\d)(?:[ ().-]{0,3}\d){7,13}(?!\d)"
+AT_HOME = r"(?<!\d)0(?:\d(?:[ .-]\d\d){4}|\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5})(?!\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, YEAR_LAST, ABROAD, PHONE, AT_HOME, SOCIAL, CARD))
 ROUNDS = 6
 ERA_DAYS = 73_000  # dates are permuted within eras of about 200 years from 1900 on
 
@@ -69,6 +74,37 @@ def with_check_digit(number: Column, final: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def permute_year_last(value: Column, key: str) -> Column:
+    """Permute dates that end in the year; the month comes first only if the second number cannot be one.
+
+    Days up to the 12th and later days are permuted among themselves, so the
+    order of day and month stays readable and different dates stay different.
+    """
+    start = F.lit("1900-01-01").cast("date")
+    parts, mark = F.split(value, "[./-]"), F.regexp_extract(value, "[./-]", 0)
+    month_first = parts[1].cast("int") > 12
+    day, month = F.when(month_first, parts[1]).otherwise(parts[0]), F.when(month_first, parts[0]).otherwise(parts[1])
+    date = F.try_to_date(F.concat_ws("-", parts[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+
+    def at(n):
+        return F.date_add(start, n.cast("int"))
+
+    def moved(n):
+        era = F.floor(n / ERA_DAYS) * ERA_DAYS
+        return era + permute_number(n - era, 250, 292, key)
+
+    def walked(n):  # two of five days are early, so 64 steps suffice
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved(n), lambda m, _: F.when(
+            (F.dayofmonth(at(m)) > 12) == (F.dayofmonth(at(n)) > 12), m).otherwise(moved(m)))
+
+    def written(n):
+        def number(x):
+            return F.when(F.length(value) == 10, F.lpad(x.cast("string"), 2, "0")).otherwise(x.cast("string"))
+        d, m = number(F.dayofmonth(at(n))), number(F.month(at(n)))
+        return F.concat(F.when(month_first, m).otherwise(d), mark, F.when(month_first, d).otherwise(m), mark, F.year(at(n)).cast("string"))
+    return let(F.datediff(date, start).cast("long"), lambda n: F.when(n.isNotNull(), let(walked(n), written)).otherwise(value))
+
+
 def card_readings(value: Column) -> Column:
     """(rank, before, card, after) for each row of whole digit groups that is a valid card number, longest first."""
     groups = F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))
@@ -102,7 +138,8 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{ADDRESS})$"), let(permute_number(address, 1 << 16, 1 << 16, key), lambda n: F.concat_ws(
             ".", *(F.pmod(F.shiftright(n, s), F.lit(256)) for s in (24, 16, 8, 0)))))
         .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(F.date_format(new_day, "yyyy-MM-dd"), value))
-        .when(value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), let(F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 0), lambda country: F.concat(
+        .when(value.rlike(f"^(?:{YEAR_LAST})$"), permute_year_last(value, key))
+        .when(value.rlike(f"^(?:{ABROAD}|{PHONE}|{AT_HOME}|{SOCIAL})$"), let(F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?|00[1-9]\d{0,2}[ -])?", 0), lambda country: F.concat(
             country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key))))
         .otherwise(F.coalesce(let(F.get(card_readings(value), F.lit(0)), new_card), value))
     )
@@ -112,7 +149,7 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """Every row with personal values replaced in its text, and their number as ``n_pseudonyms``.
 
     Found are e-mail addresses (the part before ``@`` is replaced), internet
-    addresses, ISO dates, telephone and social security numbers, and card
+    addresses, dates in numbers, telephone and social security numbers, and card
     numbers with a right check digit, also next to a code or an expiry date. NULL texts stay NULL; texts without such
     values stay as they are; an existing column ``n_pseudonyms`` is replaced.
     Whoever has ``key`` can undo the permutation, so keep it secret.

@@ -215,6 +215,16 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert "1111 1111" not in " ".join(cards) and cards[0] == cards[1] == cards[3]
 
 
+def test_dates_and_telephone_numbers_of_other_countries(spark):
+    # Made-up birth dates and numbers.
+    texts = ["31.12.1980", "12/31/1980", "1.2.1980", "+44 20 7946 0958", "01 23 45 67 89", "+49 (30) 1234567", "31.02.1980"]
+    out = texts_by_id(pseudonyms.pseudonymize(table(spark, texts), "key"))
+    assert all(out[i] != t for i, t in enumerate(texts[:6])) and out[6] == texts[6]
+    german, american = (datetime.datetime.strptime(out[i], f) for i, f in enumerate(["%d.%m.%Y", "%m/%d/%Y"]))
+    assert german == american and german.day > 12 and datetime.datetime.strptime(out[2], "%d.%m.%Y").day <= 12
+    assert out[3].startswith("+44 ") and re.sub(r"\d", "0", out[5]) == "+00 (00) 0000000"
+
+
 # Fingerprints
 
 FINGERPRINTS = ", ".join(f"{c} array<struct<position: int, hash: bigint>>" for c in "ab")
