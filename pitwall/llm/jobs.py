@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.llm.alignment import alignment_report
 from pitwall.llm.decontaminate import contamination_report
 from pitwall.llm.fuzzy_lines import drop_repeated_lines
 from pitwall.llm.mixture import mixture_report
 from pitwall.llm.ngram_join import similar_groups
+from pitwall.llm.ppm import score_report
 from pitwall.llm.pseudonyms import pseudonymize
 from pitwall.llm.rows import read_table
 from pitwall.llm.secrets import secrets_report
@@ -54,3 +58,15 @@ def private_values_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the lines that repeat or nearly repeat an earlier one."""
     return drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary, both from the folder TOKENIZER_DIR, cut every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment_report(read_table(spark, base_dir, "documents"),
+                            os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is by a model of nine tenths of them."""
+    return score_report(read_table(spark, base_dir, "documents"))

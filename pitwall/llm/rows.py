@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, table))
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to the session's shared checkpoint folder and read it back.
 
     This cuts lineage: a lost executor costs a reread, not a recomputation,
@@ -27,7 +27,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
