@@ -1,15 +1,18 @@
 """Removing lines that repeat, word for word or nearly so, across a corpus.
 
-Each distinct line gets a MinHash signature of its character sequences. Lines
-that agree in a whole band of the signature may be similar; short lines also
-have a signature of shorter sequences. They are compared on their exact sets:
-first with one line of the band, then with all its lines that are not connected
-yet. Similar lines are joined into components; of each component only the first
-line in the corpus stays.
+Each distinct line gets a MinHash signature of its five-character sequences,
+which unrelated lines seldom share. Lines that agree in a whole band of the
+signature may be similar and are compared in full: how many sequences of
+three characters they have in common, counted as often as they occur. Every line is
+compared with one line of each band first, then with all its lines that are not
+connected yet. Similar lines are joined into components; of each component only
+the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,14 +22,13 @@ from pitwall.llm.components import connected_components
 from pitwall.llm.key_filter import key_filter
 from pitwall.llm.rows import store
 
-SHINGLE_CHARS = 9
-SHORT_LINE, SHORT_SHINGLE_CHARS = 200, 3  # in a line below this length, one change would break too many long sequences
-BANDS, ROWS = 12, 5  # lines of similarity 0.8 agree in some band in 99 of 100 cases, of 0.9 nearly always
+SIGNED_CHARS, SHINGLE_CHARS = 5, 3  # a changed character breaks few short sequences, but unrelated lines share many of them
+BANDS, ROWS = 16, 5  # lines at the limit of similarity agree in some band in about 95 of 100 cases, at 0.85 in 99
 SIMILARITY = 0.8
-LINES_AT_ONCE = 500
+CHARS_AT_ONCE = 1 << 18
 
 
-def char_shingles(lines: list[str], n: int = SHINGLE_CHARS) -> tuple[np.ndarray, np.ndarray]:
+def char_shingles(lines: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all sequences of ``n`` characters of many lines at once, and the line each belongs to.
 
     Shorter lines are filled up with NUL characters, so every line has a sequence.
@@ -47,12 +49,12 @@ def char_shingles(lines: list[str], n: int = SHINGLE_CHARS) -> tuple[np.ndarray,
     return (hashes ^ (hashes >> np.uint64(29)))[inside], np.repeat(np.arange(len(lines)), lengths - n + 1)
 
 
-def band_keys(lines: list[str], n: int = SHINGLE_CHARS) -> np.ndarray:
+def band_keys(lines: list[str]) -> np.ndarray:
     """``BANDS`` hashes for each line: shingles fall into bins, the smallest of each bin is the signature.
 
     An empty bin borrows from the next one that is not.
     """
-    hashes, owner = char_shingles(lines, n)
+    hashes, owner = char_shingles(lines, SIGNED_CHARS)
     bins, empty = BANDS * ROWS, np.uint64(1 << 32)
     signature = np.full(len(lines) * bins, empty)
     np.minimum.at(signature, owner * bins + ((hashes >> np.uint64(32)) % np.uint64(bins)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF))
@@ -61,7 +63,7 @@ def band_keys(lines: list[str], n: int = SHINGLE_CHARS) -> np.ndarray:
     while step < bins:
         signature = np.where(signature == empty, np.roll(signature, -step, axis=1), signature)
         step *= 2
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64) + np.uint64(n * BANDS), (len(lines), 1))
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for row in range(ROWS):
         keys = (keys ^ signature[:, row::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
@@ -75,43 +77,47 @@ def lines_of(docs: DataFrame) -> DataFrame:
         .withColumn("key", F.xxhash64("line"))
 
 
+def runs(lengths: list[int], most: int = CHARS_AT_ONCE) -> list[slice]:
+    """Neighbouring places whose lengths add up to about ``most``, and at most 512 of them."""
+    run = np.cumsum(np.maximum(lengths, most // 512)) // most
+    starts = np.flatnonzero(np.append(True, run[1:] != run[:-1])) if len(run) else np.empty(0, np.int64)
+    return [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(run)))]
+
+
 def _bands(batches):
     seen: set[int] = set()  # a task signs each distinct line once
     for batch in batches:
         new = {k: line for k, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if k not in seen}
         seen |= new.keys()
-        short = {k: line for k, line in new.items() if len(line) < SHORT_LINE}
-        for signed, n in ((new, SHINGLE_CHARS), (short, SHORT_SHINGLE_CHARS)):
-            keys, lines = np.fromiter(signed, np.int64, len(signed)), list(signed.values())
-            for first in range(0, len(lines), LINES_AT_ONCE):
-                part = slice(first, first + LINES_AT_ONCE)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(keys[part], BANDS)), pa.array(band_keys(lines[part], n).ravel())], names=["key", "band"])
+        keys, lines = np.fromiter(new, np.int64, len(new)), list(new.values())
+        for part in runs([len(line) for line in lines]):
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys[part], BANDS)), pa.array(band_keys(lines[part]).ravel())], names=["key", "band"])
 
 
 def _similar(batches):
     for batch in batches:
-        for first in range(0, len(batch), LINES_AT_ONCE):
-            part = batch.slice(first, LINES_AT_ONCE)
-            a, b = part.column(2).to_pylist(), part.column(3).to_pylist()
-            keep = similar(a, b)
-            short = [i for i in np.flatnonzero(~keep) if max(len(a[i]), len(b[i])) < SHORT_LINE]
-            if short:
-                keep[short] = similar([a[i] for i in short], [b[i] for i in short], SHORT_SHINGLE_CHARS)
-            yield part.select(["a", "b"]).filter(pa.array(keep))
-
-
-def similar(a: list[str], b: list[str], n: int = SHINGLE_CHARS) -> np.ndarray:
-    """Whether each line of ``a`` reaches the similarity with the line of ``b`` in its place, for up to 512 pairs."""
-    def sets(lines):
-        hashes, owner = char_shingles(lines, n)
-        return np.unique(owner.astype(np.uint64) << np.uint64(55) | hashes >> np.uint64(9))
-
-    def sizes(members):
-        return np.bincount((members >> np.uint64(55)).astype(np.int64), minlength=len(a))
-    a_sets, b_sets = sets(a), sets(b)
-    common = sizes(np.intersect1d(a_sets, b_sets, assume_unique=True))
-    return common >= SIMILARITY * (sizes(a_sets) + sizes(b_sets) - common)
+        a, b = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+        keep = [similar(a[part], b[part]) for part in runs([len(x) + len(y) for x, y in zip(a, b)])]
+        yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep) if keep else np.empty(0, bool)))
+
+
+def likeness(a: str, b: str) -> float:
+    """Sequences that two lines have in common, as a share of all they have together; repeated ones count each time."""
+    def counts(line):
+        line = line.ljust(SHINGLE_CHARS, "\0")
+        return Counter(line[i:i + SHINGLE_CHARS] for i in range(len(line) - SHINGLE_CHARS + 1))
+    return (counts(a) & counts(b)).total() / (counts(a) | counts(b)).total()
+
+
+def similar(a: list[str], b: list[str]) -> np.ndarray:
+    """Whether each line of ``a`` reaches the similarity with the line of ``b`` in its place, for up to 513 pairs at once."""
+    hashes, owner = zip(*(char_shingles(lines, SHINGLE_CHARS) for lines in (a, b)))
+    members = np.concatenate([o.astype(np.uint64) << np.uint64(54) | h >> np.uint64(10) for h, o in zip(hashes, owner)])
+    shingles, at = np.unique(members, return_inverse=True)
+    times = [np.bincount(part, minlength=len(shingles)) for part in np.split(at, [len(hashes[0])])]
+    common = np.bincount((shingles >> np.uint64(54)).astype(np.int64), np.minimum(*times), len(a))
+    sizes = sum(np.bincount(o, minlength=len(a)) for o in owner)
+    return common >= SIMILARITY * (sizes - common)
 
 
 def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
