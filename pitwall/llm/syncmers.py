@@ -22,7 +22,7 @@ PIECE = r"(?=(\S{12}|(?<!\S)\S{1,11}(?!\S)))\S"
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return F.transform(F.array(value), lambda x: use(x))[0]  # transform would fill a second parameter of `use` too
 
 
 def anchors(text: Column) -> Column:
@@ -77,3 +77,22 @@ def likeness(a: Column, b: Column) -> Column:
 def add_fingerprint(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Every row with all anchors of its text as ``fingerprint``; an existing column of that name is replaced."""
     return docs.withColumn("fingerprint", anchors(F.col(text_column)))
+
+
+def written(fingerprint: Column) -> Column:
+    """All anchors as text, ``position:hash`` each, by position; the hash is hexadecimal."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.concat(x["position"].cast("string"), F.lit(":"), F.lower(F.hex(x["hash"])))), " ")
+
+
+def edit_report(pairs: DataFrame) -> DataFrame:
+    """How much of each text's fingerprint an edited version and another text share.
+
+    ``pairs`` has ``doc_id``, ``n_chars``, the ``edited`` text, and as arrays the ``fingerprint`` of the
+    text and ``next_fingerprint`` of the other. Fingerprints come back as text, and ``edited_matches`` says
+    where text and edited text agree. Texts without anchors have an empty fingerprint.
+    """
+    own, other = F.col("fingerprint"), F.col("edited_anchors")
+    pairs = pairs.select("*", anchors(F.col("edited")).alias("edited_anchors"))
+    return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        written(own).alias("fingerprint"), written(other).alias("edited_fingerprint"), matches(own, other).alias("edited_matches"),
+                        likeness(own, other).alias("near_edited"), likeness(own, F.col("next_fingerprint")).alias("near_next"))
