@@ -49,9 +49,12 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return secrets_report(read_table(spark, base_dir, "documents"))
 
 
-def private_values_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents with personal values replaced by pseudonyms of the same format."""
-    key = spark.conf.get("pitwall.pseudonym.key", "change-me")
+def private_values_replaced(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal values replaced by pseudonyms of the same format.
+
+    The secret ``key`` may come from the session's setting ``pitwall.pseudonym.key``; there is no default.
+    """
+    key = key or spark.conf.get("pitwall.pseudonym.key", "")
     return pseudonymize(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
 
 

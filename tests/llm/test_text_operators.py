@@ -136,6 +136,26 @@ def test_similar_lines_meet_within_a_family_of_less_similar_ones(spark):
     assert linked >= 0.97 * 60 and len(set(component.values())) == linked
 
 
+def test_lines_of_families_equal_an_all_pairs_comparison(spark):
+    draw, lines = random.Random(8), []
+    for seed in range(5):  # copies with a few changed words of lines of 6 to 90 words: some are similar, some not quite
+        words = made_up_words(seed, (6, 12, 25, 50, 90)[seed])
+        for _ in range(25):
+            copy = list(words)
+            for _ in range(draw.randint(0, max(2, len(words) // 5))):
+                copy[draw.randrange(len(copy))] = made_up_words(draw.randrange(10 ** 6), 1)[0]
+            lines.append(" ".join(copy))
+    lines = sorted(set(lines))
+    group = list(range(len(lines)))
+    for i, j in ((i, j) for i in range(len(lines)) for j in range(i)):
+        if fuzzy_lines.likeness(lines[i], lines[j]) >= fuzzy_lines.SIMILARITY:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    kept = [i for i, t in texts_by_id(fuzzy_lines.drop_repeated_lines(table(spark, lines))).items() if t]
+    expected = sorted(set(group))
+    assert set(expected) <= set(kept) and len(kept) <= 1.03 * len(expected)
+
+
 # Secrets
 
 def test_secrets_equal_full_scan(spark):
@@ -225,6 +245,30 @@ def test_dates_and_telephone_numbers_of_other_countries(spark):
     assert out[3].startswith("+44 ") and re.sub(r"\d", "0", out[5]) == "+00 (00) 0000000"
 
 
+def test_one_value_in_several_spellings_stays_linked(spark):
+    # Made-up details around a well-known test number.
+    texts = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "order 20241231 4111 1111 1111 1111", "12 34 56 78 4111 1111 1111 1111",
+             "4111 1111 1111 1111 5500 0000 0000 0004", "1980-02-29", "29.02.1980", "29/02/1980", "+44 20 7946 0958", "+44 2079460958"]
+    out = [t for _, t in sorted(texts_by_id(pseudonyms.pseudonymize(table(spark, texts), "key")).items())]
+    cards = {re.sub(r"\D", "", t)[-16:] for t in out[:5]} | {re.sub(r"\D", "", out[5])[:16]}
+    assert len(cards) == 1 and cards != {"4" + "1" * 15} and out[3].startswith("order 20241231 ") and out[4].startswith("12 34 56 78 ")
+    assert "5500" not in out[5] and [re.sub(r"\d", "0", t) for t in out] == [re.sub(r"\d", "0", t) for t in texts]
+    dates = {tuple(sorted(re.findall(r"\d+", t))) for t in out[6:9]}
+    assert len(dates) == 1 and dates != {("02", "1980", "29")}
+    assert out[9].replace(" ", "") == out[10].replace(" ", "")
+
+
+def test_pseudonyms_are_the_same_in_every_run(spark):
+    values = spark.createDataFrame([("4111 1111 1111 1111",), ("ann.b7@mail.example.com",), ("10.0.255.1",), ("1980-02-29",)], "v string")  # made up
+    first, second = ([r[0] for r in values.select(pseudonyms.pseudonym(F.col("v"), "key")).collect()] for _ in range(2))
+    assert first == second
+
+
+def test_pseudonyms_need_a_key(spark):
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(table(spark, ["x"]), "")
+
+
 # Fingerprints
 
 FINGERPRINTS = ", ".join(f"{c} array<struct<position: int, hash: bigint>>" for c in "ab")
@@ -256,6 +300,18 @@ def test_an_insertion_changes_few_anchors_of_a_text_without_spaces(spark):
     assert spark.createDataFrame([(a, b)], FINGERPRINTS).select(syncmers.likeness(F.col("a"), F.col("b"))).first()[0] > 0.98
 
 
+def test_written_fingerprints_are_equal_for_equal_texts(spark):
+    texts = ["the same words stand in both of these texts", "the same words stand in both of these texts", "other words", None]
+    docs = syncmers.add_fingerprint(table(spark, texts)).select(
+        "doc_id", F.length("text").alias("n_chars"), F.coalesce("text", F.lit("")).alias("edited"), "fingerprint", F.col("fingerprint").alias("next_fingerprint"))
+    report = syncmers.edit_report(docs)
+    assert {c: t for c, t in report.dtypes if "fingerprint" in c} == {"fingerprint": "string", "edited_fingerprint": "string"}
+    rows = {r["doc_id"]: r for r in report.collect()}
+    assert rows[0]["fingerprint"] == rows[1]["fingerprint"] == rows[1]["edited_fingerprint"] != rows[2]["fingerprint"] and rows[3]["fingerprint"] == ""
+    assert re.fullmatch(r"\d+:[0-9a-f]+( \d+:[0-9a-f]+)*", rows[0]["fingerprint"]) and rows[0]["near_edited"] == 1
+    assert syncmers.edit_report(docs.limit(0)).count() == 0
+
+
 # Shards
 
 def test_shards_are_contiguous_and_balanced(spark):
