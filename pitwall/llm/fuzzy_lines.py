@@ -2,8 +2,9 @@
 
 Each distinct line gets a MinHash signature of its five-character sequences,
 which unrelated lines seldom share. Lines that agree in a whole band of the
-signature may be similar and are compared in full: how many sequences of
-three characters they have in common, counted as often as they occur. Every line is
+signature may be similar. If a sketch of a few bits of their signatures leaves room for
+it, they are compared in full: how many sequences of three characters
+they have in common, counted as often as they occur. Every line is
 compared with one line of each band first, then with all its lines that are not
 connected yet. Similar lines are joined into components; of each component only
 the first line in the corpus stays.
@@ -23,7 +24,8 @@ from pitwall.llm.key_filter import key_filter
 from pitwall.llm.rows import store
 
 SIGNED_CHARS, SHINGLE_CHARS = 5, 3  # a changed character breaks few short sequences, but unrelated lines share many of them
-BANDS, ROWS = 16, 5  # lines at the limit of similarity agree in some band in about 95 of 100 cases, at 0.85 in 99
+BANDS, ROWS = 12, 5  # lines that just reach the similarity agree in some band in about 87 of 100 cases, at 0.85 in 98
+SKETCH_VALUES, SKETCH_DIFFERENCES = 64, 42  # unrelated lines differ in about 60 of the sketch's 128 bits, similar ones in 20
 SIMILARITY = 0.8
 CHARS_AT_ONCE = 1 << 18
 
@@ -49,27 +51,39 @@ def char_shingles(lines: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes ^ (hashes >> np.uint64(29)))[inside], np.repeat(np.arange(len(lines)), lengths - n + 1)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """``BANDS`` hashes for each line: shingles fall into bins, the smallest of each bin is the signature.
+def signature(lines: list[str], values: int) -> np.ndarray:
+    """A row of ``values`` MinHash values for each line: shingles fall into bins, of which each keeps its smallest.
 
     An empty bin borrows from the next one that is not.
     """
     hashes, owner = char_shingles(lines, SIGNED_CHARS)
-    bins, empty = BANDS * ROWS, np.uint64(1 << 32)
-    signature = np.full(len(lines) * bins, empty)
-    np.minimum.at(signature, owner * bins + ((hashes >> np.uint64(32)) % np.uint64(bins)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF))
-    signature = signature.reshape(-1, bins)
+    empty = np.uint64(1 << 32)
+    smallest = np.full(len(lines) * values, empty)
+    np.minimum.at(smallest, owner * values + ((hashes >> np.uint64(32)) % np.uint64(values)).astype(np.int64), hashes & np.uint64(0xFFFFFFFF))
+    smallest = smallest.reshape(-1, values)
     step = 1
-    while step < bins:
-        signature = np.where(signature == empty, np.roll(signature, -step, axis=1), signature)
+    while step < values:
+        smallest = np.where(smallest == empty, np.roll(smallest, -step, axis=1), smallest)
         step *= 2
+    return smallest
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """``BANDS`` hashes for each line, one for each ``ROWS`` values of its signature."""
+    values = signature(lines, BANDS * ROWS)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for row in range(ROWS):
-        keys = (keys ^ signature[:, row::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
+        keys = (keys ^ values[:, row::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
     return keys.view(np.int64)
 
 
+def sketches(lines: list[str]) -> np.ndarray:
+    """Two bits of each signature value, as two numbers for each line: the more of them differ, the less alike are two lines."""
+    values, place = signature(lines, SKETCH_VALUES), np.arange(SKETCH_VALUES, dtype=np.uint64)
+    return np.stack([((values >> np.uint64(bit) & np.uint64(1)) << place).sum(axis=1, dtype=np.uint64) for bit in (0, 1)], axis=1).view(np.int64)
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, key) for every line that is not blank; spaces around a line do not count."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
@@ -84,14 +98,25 @@ def runs(lengths: list[int], most: int = CHARS_AT_ONCE) -> list[slice]:
     return [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(run)))]
 
 
-def _bands(batches):
-    seen: set[int] = set()  # a task signs each distinct line once
+def _distinct_lines(batches):
+    """(keys, lines) of about ``CHARS_AT_ONCE`` characters; a task gives each distinct line once."""
+    seen: set[int] = set()
     for batch in batches:
         new = {k: line for k, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if k not in seen}
         seen |= new.keys()
         keys, lines = np.fromiter(new, np.int64, len(new)), list(new.values())
         for part in runs([len(line) for line in lines]):
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys[part], BANDS)), pa.array(band_keys(lines[part]).ravel())], names=["key", "band"])
+            yield keys[part], lines[part]
+
+
+def _bands(batches):
+    for keys, lines in _distinct_lines(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys, BANDS)), pa.array(band_keys(lines).ravel())], names=["key", "band"])
+
+
+def _sketches(batches):
+    for keys, lines in _distinct_lines(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sketches(lines).T)], names=["key", "low_bits", "high_bits"])
 
 
 def _similar(batches):
@@ -130,25 +155,33 @@ def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long")
 
 
+def alike(x: str, y: str) -> Column:
+    """Whether the sketches of two lines leave room for the similarity, so that their texts are worth comparing."""
+    differences = sum(F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) for bits in ("low_bits", "high_bits"))
+    return differences <= SKETCH_DIFFERENCES
+
+
 def similar_lines(docs: DataFrame) -> DataFrame:
     """(node, component) for the keys of all lines that have a nearly equal line."""
-    lines = lines_of(docs)
+    lines = lines_of(docs).select("key", "line")
     in_band = Window.partitionBy("band")
+    banded = store(lines.mapInArrow(_bands, "key long, band long")
+                   .withColumns({"low": F.min("key").over(in_band), "high": F.max("key").over(in_band)})
+                   .where("low != high").select("key", "band").distinct(), "line-bands")
+    sketched = key_filter(banded, "key")(lines).mapInArrow(_sketches, "key long, low_bits long, high_bits long").dropDuplicates(["key"])
+    own = F.struct("key", "low_bits", "high_bits").alias("own")
     # Another member of each band serves as its hub, so near copies meet through several lines.
-    hub = F.min(F.struct(F.xxhash64("band", "key").alias("draw"), "key")).over(in_band)
-    banded = store(lines.select("key", "line").mapInArrow(_bands, "key long, band long")
-                   .withColumns({"low": F.min("key").over(in_band), "high": F.max("key").over(in_band), "hub": hub["key"]})
-                   .where("low != high").drop("low", "high"), "line-bands")
-    near = store(verified(banded.where("key != hub").selectExpr("key AS a", "hub AS b"), lines), "hub-lines")
+    hub = F.min(F.struct(F.xxhash64("band", "own.key").alias("draw"), "own")).over(in_band)
+    members = store(banded.join(sketched, "key").select("band", own).withColumn("hub", hub["own"]), "band-members")
+    near = store(verified(members.where((F.col("own.key") != F.col("hub.key")) & alike("own", "hub")).selectExpr("own.key AS a", "hub.key AS b"), lines), "hub-lines")
 
     groups = connected_components(near)
-    apart = banded.select("key", "band").join(groups.withColumnRenamed("node", "key"), "key", "left") \
-        .withColumn("component", F.coalesce("component", "key"))
+    apart = members.select("band", "own", F.col("own.key").alias("node")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = store(apart.withColumns({"low": F.min("component").over(in_band), "high": F.max("component").over(in_band)})
-                  .where("low != high").select("band", "key", "component").distinct(), "bands-apart")
-    x, y = (apart.select("band", F.col("key").alias(k), F.col("component").alias(f"{k}_component")) for k in "ab")
-    across = x.join(y, "band").where("a > b AND a_component != b_component")
-    return connected_components(near.unionByName(verified(across.select("a", "b"), lines)))
+                  .where("low != high").select("band", "own", "component"), "bands-apart")
+    x, y = (apart.select("band", F.col("own").alias(k), F.col("component").alias(f"{k}_component")) for k in "xy")
+    across = x.join(y, "band").where((F.col("x.key") > F.col("y.key")) & (F.col("x_component") != F.col("y_component")) & alike("x", "y"))
+    return connected_components(near.unionByName(verified(across.selectExpr("x.key AS a", "y.key AS b"), lines)))
 
 
 def without(text: Column, dropped: Column) -> Column:
