@@ -12,11 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans.constructors import LOGGED as LOGGED_CONSTRUCTORS, merge_new
+from pitwall.plans.constructors import LOGGED as LOGGED_CONSTRUCTORS, new_constructor_rows
 from pitwall.plans.contracts import GOLD_CONTRACTS
 from pitwall.plans.models import RaceModels
 from pitwall.sources import conform, read_sources
-from pitwall.sources.warehouse import Warehouse
+from pitwall.sources.warehouse import Warehouse, Written
 
 # Models whose total row count is logged after every load.
 LOGGED_MODELS = (
@@ -47,7 +47,7 @@ def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at:
     m = models or RaceModels(spark, raw=read_sources(spark, raw_dir))
     wh = Warehouse(spark, warehouse_dir)
     run_id = wh.next_run()
-    written: dict[str, tuple[str, int]] = {}
+    written: dict[str, Written] = {}
     for level in BUILD_LEVELS:
         tables = {}
         for name in level:
@@ -57,6 +57,6 @@ def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at:
         for name in level:
             # downstream models read the stored rows, not the lineage that produced them
             setattr(m, name, spark.read.parquet(written[name][0]))
-    written.update(wh.write_many(merge_new(m.raw, lambda name: None, use_incremental=False), run_id))
-    wh.commit(written, run_id, loaded_at)
-    return wh.append_audit({n: written[n][1] for n in (*LOGGED_MODELS, LOGGED_CONSTRUCTORS) if n in written}, loaded_at)
+    constructors = new_constructor_rows(m.raw, lambda name: None, use_incremental=False)
+    written.update(wh.write_many({name: rows for name, (rows, _) in constructors.items()}, run_id))
+    return wh.commit(written, run_id, loaded_at, logged=(*LOGGED_MODELS, LOGGED_CONSTRUCTORS))

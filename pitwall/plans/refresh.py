@@ -12,8 +12,11 @@ One run, against a ``Warehouse`` of stored tables:
    is rebuilt from the full stored staging tables, not from the new rows alone.
 4. Fact rows are rebuilt for touched entries, for entries of races whose race,
    season or circuit row changed, and for results whose status changed.
-5. Dimensions and marts are rebuilt whole; every table version is committed
-   together and an audit row is appended per logged model.
+5. Dimensions and marts are rebuilt whole if anything below them changed; all
+   that was written is committed together, with an audit row per logged model.
+
+Tables without new rows are left alone, and of large tables only the buckets that
+new rows fall into are written (see ``Warehouse.merge``).
 
 Replaying rows that were already loaded changes nothing: they are older than
 the marks (or, when the filter is switched off, recomputed to the same rows).
@@ -27,15 +30,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pitwall.operators import keep_best_row, refresh_groups, upsert
-from pitwall.operators.upsert import high_water_mark, new_rows
+from pitwall.operators import keep_best_row
+from pitwall.operators.upsert import high_water_mark, matching, new_rows
 from pitwall.plans import rollups, staging, star, marts
 from pitwall.plans.build import LOGGED_MODELS
-from pitwall.plans.constructors import LOGGED as LOGGED_CONSTRUCTORS, merge_new
+from pitwall.plans.constructors import IDS_TOGETHER, LOGGED as LOGGED_CONSTRUCTORS, new_constructor_rows
 from pitwall.plans.contracts import GOLD_CONTRACTS
 from pitwall.plans.models import DEFAULT_AS_OF
 from pitwall.sources import conform
-from pitwall.sources.warehouse import Warehouse
+from pitwall.sources.warehouse import Warehouse, Written
 
 col = F.col
 PAIR = ["race_id", "driver_id"]
@@ -75,18 +78,27 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
     level by level.
     """
     run_id = warehouse.next_run()
-    written: dict[str, tuple[str, int]] = {}
+    written: dict[str, Written] = {}
     sources = {**{name: src for name, (src, _) in WHOLE_STAGING.items()}, **INCREMENTAL_SOURCES}
 
-    def stored(name: str) -> DataFrame | None:
-        if name in written:
-            return spark.read.parquet(written[name][0])
-        return warehouse.read(name)
+    def now(name: str) -> DataFrame:
+        """A table as this run has left it so far."""
+        return warehouse.read(name, written.get(name))
+
+    def checked(name: str, df: DataFrame) -> DataFrame:
+        return conform(df, GOLD_CONTRACTS[name], name) if name in GOLD_CONTRACTS else df
+
+    def save_all(tables: dict[str, DataFrame]) -> None:
+        written.update(warehouse.write_many({n: checked(n, df) for n, df in tables.items()}, run_id))
 
-    def save_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        tables = {n: conform(df, GOLD_CONTRACTS[n], n) if n in GOLD_CONTRACTS else df for n, df in tables.items()}
-        written.update(warehouse.write_many(tables, run_id))
-        return {n: spark.read.parquet(written[n][0]) for n in tables}
+    def merge_all(deltas: dict[str, tuple[DataFrame, list[str]]]) -> None:
+        """Upsert each delta by its key; those without rows leave their table as it is."""
+        def merge(name: str) -> Written | None:
+            delta, keys = deltas[name]
+            near = F.floor(col(keys[0]) / IDS_TOGETHER) if len(keys) == 1 else None
+            return warehouse.merge(name, checked(name, delta), keys, run_id, near)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            written.update({n: w for n, w in zip(deltas, pool.map(merge, deltas)) if w is not None})
 
     # marks of every incremental target, read from the stored targets (one small job each, concurrently)
     if use_incremental:
@@ -101,59 +113,51 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
         rows = raw[source]
         return rows.where(col("ingestion_timestamp").isNotNull()) if use_incremental else rows
 
-    # 1. staging: reference lists whole, the others upserted by key; all cleaned result copies kept
+    # 1. staging: reference lists whole if they have new rows, the others upserted by key; all cleaned result copies kept
     new_ref = {name: build(delta(name)) for name, (_, build) in WHOLE_STAGING.items()}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        has_new = dict(zip(WHOLE_STAGING, pool.map(lambda n: n not in warehouse.current() or not delta(n).isEmpty(), WHOLE_STAGING)))
     copies_delta = staging.clean_results(delta("results_copies"))
     laps_delta = staging.stg_lap_times(delta("stg_lap_times"))
     pits_delta = staging.stg_pit_stops(delta("stg_pit_stops"))
     quali_delta = staging.stg_qualifying(delta("stg_qualifying"))
-    level1 = {name: build(loaded(source)) for name, (source, build) in WHOLE_STAGING.items()}
-    level1.update({
-        "results_copies": upsert(stored("results_copies"), copies_delta, ["race_result_id"]),
-        "stg_lap_times": upsert(stored("stg_lap_times"), laps_delta, PAIR + ["lap_number"]),
-        "stg_pit_stops": upsert(stored("stg_pit_stops"), pits_delta, PAIR + ["stop_number"]),
-        "stg_qualifying": upsert(stored("stg_qualifying"), quali_delta, ["qualify_id"]),
-        "stg_sprint_results": upsert(stored("stg_sprint_results"),
-                                     staging.stg_sprint_results(delta("stg_sprint_results")), ["sprint_result_id"]),
-        "stg_driver_standings": upsert(stored("stg_driver_standings"),
-                                       staging.stg_driver_standings(delta("stg_driver_standings")),
-                                       ["driver_standing_id"]),
+    save_all({name: build(loaded(source)) for name, (source, build) in WHOLE_STAGING.items() if has_new[name]})
+    merge_all({
+        "results_copies": (copies_delta, ["race_result_id"]),
+        "stg_lap_times": (laps_delta, PAIR + ["lap_number"]),
+        "stg_pit_stops": (pits_delta, PAIR + ["stop_number"]),
+        "stg_qualifying": (quali_delta, ["qualify_id"]),
+        "stg_sprint_results": (staging.stg_sprint_results(delta("stg_sprint_results")), ["sprint_result_id"]),
+        "stg_driver_standings": (staging.stg_driver_standings(delta("stg_driver_standings")), ["driver_standing_id"]),
+        **new_constructor_rows(raw, warehouse.read, use_incremental),
     })
-    level1.update(merge_new(raw, stored, use_incremental))
-    s1 = save_all(level1)
 
     # 2. best result of each touched entry from all its copies; pit and qualifying rollups; dimensions
-    touched_results = _keys(copies_delta)
-    touched_pits = _keys(pits_delta)
-    best = keep_best_row(_semi(s1["results_copies"], touched_results), PAIR, staging.result_ranking(),
-                         count_col="duplicate_race_result_count")
-    quali_ids = _keys(quali_delta, cols=["qualify_id"])
-    s2 = save_all({
-        "stg_results": upsert(stored("stg_results"), best, PAIR),
-        "pit_stop_rollup": refresh_groups(stored("pit_stop_rollup"), touched_pits, [s1["stg_pit_stops"]], PAIR,
-                                          rollups.pit_stop_rollup),
-        "qualifying_best": upsert(stored("qualifying_best"),
-                                  rollups.qualifying_best(_semi(s1["stg_qualifying"], quali_ids, ["qualify_id"])),
-                                  ["qualify_id"]),
-        "dim_circuits": star.dim_circuits(s1["stg_circuits"]),
-        "dim_constructors": star.dim_constructors(s1["stg_constructors"]),
-        "dim_drivers": star.dim_drivers(s1["stg_drivers"]),
-        "dim_races": star.dim_races(s1["stg_races"]),
-        "dim_seasons": star.dim_seasons(s1["stg_seasons"]),
-        "dim_status": star.dim_status(s1["stg_status"]),
+    touched_results, touched_laps, touched_pits = _keys(copies_delta), _keys(laps_delta), _keys(pits_delta)
+
+    def groups(name: str, keys: DataFrame) -> DataFrame:
+        """The full stored history of the touched groups, not only their new rows."""
+        return matching(now(name), keys, PAIR)
+
+    best = keep_best_row(groups("results_copies", touched_results), PAIR, staging.result_ranking(), count_col="duplicate_race_result_count")
+    merge_all({
+        "stg_results": (best, PAIR),
+        "pit_stop_rollup": (rollups.pit_stop_rollup(groups("stg_pit_stops", touched_pits)), PAIR),
+        "qualifying_best": (rollups.qualifying_best(_semi(now("stg_qualifying"), _keys(quali_delta, cols=["qualify_id"]), ["qualify_id"])),
+                            ["qualify_id"]),
     })
-    results = s2["stg_results"]
+    dimensions = {"dim_circuits": star.dim_circuits, "dim_constructors": star.dim_constructors, "dim_drivers": star.dim_drivers,
+                  "dim_races": star.dim_races, "dim_seasons": star.dim_seasons, "dim_status": star.dim_status}
+    save_all({name: build(now(name.replace("dim_", "stg_"))) for name, build in dimensions.items() if has_new[name.replace("dim_", "stg_")]})
+    results = now("stg_results")
 
     # 3. lap reconciliation of groups touched by new laps or results, from the full stored tables
-    touched_laps = _keys(laps_delta)
     recon_groups = _keys(touched_laps, touched_results)
-    recon = save_all({"lap_reconciliation": refresh_groups(
-        stored("lap_reconciliation"), recon_groups, [s1["stg_lap_times"], results], PAIR,
-        lambda laps, res: rollups.lap_reconciliation(rollups.lap_rollup(laps, as_of), res, as_of))
-    })["lap_reconciliation"]
+    merge_all({"lap_reconciliation": (rollups.lap_reconciliation(
+        rollups.lap_rollup(groups("stg_lap_times", recon_groups), as_of), groups("stg_results", recon_groups), as_of), PAIR)})
 
     # 4. fact rows touched by new results, laps, stops or qualifying, or by changed reference rows
-    races = s1["stg_races"]
+    races = now("stg_races")
     changed_races = reduce(DataFrame.unionByName, [
         new_ref["stg_races"].select("race_id"),
         races.join(new_ref["stg_seasons"].select(col("season_year").alias("race_year")), "race_year",
@@ -164,20 +168,19 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
     by_reference = (results.join(changed_races, "race_id", "left_semi")
                     .unionByName(results.join(changed_status, "race_status_id", "left_semi")).select(*PAIR))
     touched_fact = _keys(touched_results, touched_laps, touched_pits, quali_delta.select(*PAIR), by_reference)
-    fact_rows = star.fct_race_results(
-        _semi(results, touched_fact), s2["dim_races"], s2["dim_circuits"], s2["dim_seasons"], s2["dim_status"],
-        _semi(recon, touched_fact), _semi(s2["pit_stop_rollup"], touched_fact),
-        _semi(s2["qualifying_best"], touched_fact))
-    fact = save_all({"fct_race_results": upsert(stored("fct_race_results"), fact_rows, PAIR)})["fct_race_results"]
+    merge_all({"fct_race_results": (star.fct_race_results(
+        _semi(results, touched_fact), now("dim_races"), now("dim_circuits"), now("dim_seasons"), now("dim_status"),
+        *(_semi(now(name), touched_fact) for name in ("lap_reconciliation", "pit_stop_rollup", "qualifying_best"))), PAIR)})
 
     # 5. marts, whole
-    save_all({
-        "mart_circuit_performance": marts.mart_circuit_performance(fact, s2["dim_circuits"], s2["dim_seasons"]),
-        "mart_driver_racecraft": marts.mart_driver_racecraft(fact, s2["dim_drivers"], s2["dim_seasons"]),
-    })
-
-    warehouse.commit(written, run_id, loaded_at)
-    return warehouse.append_audit({n: written[n][1] for n in (*LOGGED_MODELS, LOGGED_CONSTRUCTORS) if n in written}, loaded_at)
+    fact = now("fct_race_results")
+    builds = {
+        "mart_circuit_performance": (marts.mart_circuit_performance, "dim_circuits"),
+        "mart_driver_racecraft": (marts.mart_driver_racecraft, "dim_drivers"),
+    }
+    save_all({name: build(fact, now(dimension), now("dim_seasons")) for name, (build, dimension) in builds.items()
+              if written.keys() & {"fct_race_results", dimension, "dim_seasons"}})
+    return warehouse.commit(written, run_id, loaded_at, logged=(*LOGGED_MODELS, LOGGED_CONSTRUCTORS))
 
 
 def reprocess_all(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse,

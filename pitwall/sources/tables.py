@@ -72,21 +72,3 @@ def conform(df: DataFrame, contract: str | StructType, name: str = "table") -> D
     if missing or extra or wrong:
         raise ContractError(f"{name} breaks its contract; missing={missing} extra={extra} types={wrong}")
     return df.select(*declared)
-
-
-def audit_rows(spark: SparkSession, counts: dict[str, int], loaded_at: datetime) -> DataFrame:
-    """Audit rows for models whose total row counts are already known."""
-    rows = [(name, int(n), loaded_at) for name, n in counts.items()]
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
-
-
-def audit_run(spark: SparkSession, audit_path: str, counts: dict[str, int], loaded_at: datetime) -> DataFrame:
-    """Append one row per model to the audit log at ``audit_path`` (created on first use)."""
-    rows = audit_rows(spark, counts, loaded_at)
-    rows.write.mode("append").parquet(audit_path)
-    return rows
-
-
-def count_rows(df: DataFrame) -> int:
-    """Total rows of a stored table: a partial count per task, one value per task to the driver."""
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -52,3 +52,44 @@ def test_uncommitted_versions_are_invisible(spark):
     Warehouse(spark, wh.root).write("t", spark.createDataFrame([(1,), (2,)], "k int"), 2)
     fresh = Warehouse(spark, wh.root)
     assert fresh.read("t").count() == 1 and fresh.next_run() == 2
+
+
+def files_of(root) -> dict[str, int]:
+    """Every data file under a folder, with the time of its last change."""
+    return {str(p): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+
+
+def test_a_merge_writes_only_the_buckets_of_its_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), rows_per_bucket=100)
+    schema = "race int, lap int, v string"
+    laps = spark.createDataFrame([(r, lap, "old") for r in range(40) for lap in range(20)], schema)
+    at = dt.datetime(2027, 1, 1)
+    wh.commit({"laps": wh.write("laps", laps, 1)}, 1, at)
+    wh.commit({"laps": wh.merge("laps", spark.createDataFrame([(0, 0, "new"), (None, 1, "new")], schema), ["race", "lap"], 2)}, 2, at)
+    version, before = wh.current()["laps"], files_of(tmp_path / "laps")
+    assert version.buckets == 8 and version.rows == 801  # split on the first merge after it outgrew one bucket
+
+    one_race = spark.createDataFrame([(7, lap, "late") for lap in range(25)], schema)
+    merged = wh.merge("laps", one_race, ["race", "lap"], 3)
+    assert len(merged.parts) == 1 and wh.read("laps").where("v = 'late'").isEmpty()  # not committed yet
+    audit = wh.commit({"laps": merged}, 3, at, logged=["laps", "absent"])
+    after = Warehouse(spark, wh.root).current()["laps"]
+    assert {b for b in after.parts if after.parts[b] != version.parts.get(b)} == set(merged.parts)
+    assert before.items() <= files_of(tmp_path / "laps").items()
+    expected = {(r, lap): "old" for r in range(40) for lap in range(20)} | {(0, 0): "new", (None, 1): "new"} | {(7, lap): "late" for lap in range(25)}
+    assert {(r["race"], r["lap"]): r["v"] for r in Warehouse(spark, wh.root).read("laps").collect()} == expected
+    assert [tuple(r) for r in audit.collect()] == [("laps", len(expected), at)]
+    assert wh.merge("laps", one_race.limit(0), ["race", "lap"], 4) is None
+
+    # A later version of the whole table replaces all buckets.
+    wh.commit({"laps": wh.write("laps", one_race, 4)}, 4, at)
+    assert Warehouse(spark, wh.root).read("laps").count() == 25
+
+
+def test_the_audit_log_has_every_committed_run(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for run in (1, 2):
+        wh.commit({"t": wh.write("t", spark.range(run), run)}, run, dt.datetime(2027, 1, run), logged=["t"])
+    wh.write("t", spark.range(9), 3)  # a run that stops before its commit
+    log = Warehouse(spark, wh.root).audit_log().collect()
+    assert {tuple(r) for r in log} == {(run, "t", run, dt.datetime(2027, 1, run)) for run in (1, 2)}
