@@ -8,6 +8,7 @@ row counts and high-water marks in the load jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -276,7 +277,7 @@ def constructor_championship_load(spark: SparkSession, raw_dir: str, warehouse_d
     ``by_day`` makes each calendar day a run of its own, with the same result.
     """
     wh = Warehouse(spark, warehouse_dir or work_folder(spark, "constructors"))
-    raw = read_sources(spark, raw_dir, ["constructor_results", "constructor_standings"])
+    raw = read_sources(spark, raw_dir, ["constructor_results", "constructor_standings", "races", "constructors"])
     if by_day:
         constructors.load_by_day(raw, wh)
     else:
@@ -284,6 +285,16 @@ def constructor_championship_load(spark: SparkSession, raw_dir: str, warehouse_d
     return constructors.championship(wh.read("stg_constructor_results"), wh.read("stg_constructor_standings"))
 
 
+def checks_by_tag(spark: SparkSession, raw_dir: str, tags: Sequence[str] | None = None) -> DataFrame:
+    """The business rules under each of their tags, or only those with one of ``tags``."""
+    return quality.checks_by_tag(_models(spark, raw_dir), tags)
+
+
+def race_lap_chart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running order, gaps and places gained after every lap of every race."""
+    return comparisons.race_lap_chart(_models(spark, raw_dir).stg_lap_times)
+
+
 def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
                loaded_at=DEFAULT_AS_OF) -> DataFrame:
     """Build and store every table from the whole raw tables; returns the audit rows appended.

@@ -1,4 +1,4 @@
-"""Comparisons within a race weekend: pace from stint to stint, and teammates against each other."""
+"""Comparisons within a race weekend: the order lap by lap, pace from stint to stint, and teammates against each other."""
 
 from __future__ import annotations
 
@@ -70,3 +70,27 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame, qualifying: Data
         F.sum("points").cast("decimal(13,1)").alias("driver_points"),
         F.sum("mate_points").cast("decimal(13,1)").alias("teammate_points"),
         F.avg(col("lap") - col("mate_lap")).alias("avg_qualifying_gap_milliseconds"))
+
+
+def race_lap_chart(laps: DataFrame) -> DataFrame:
+    """Where every driver stood after each lap by the timings: order, gaps, and places gained since the lap before.
+
+    ``laps`` is the staged table; only laps from number 1 on count. A driver's
+    elapsed time is known while every lap so far has a time; without it the row has
+    no position and no gaps. Drivers with equal times share a position. Each window
+    spans one driver's race or one lap of a race.
+    """
+    entry, lap = Window.partitionBy("race_id", "driver_id").orderBy("lap_number"), Window.partitionBy("race_id", "lap_number")
+    so_far = entry.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time, elapsed = col("lap_time_milliseconds"), col("elapsed_milliseconds")
+    timed = laps.where("lap_number >= 1").select(
+        "race_id", "driver_id", "lap_number",
+        F.when(F.count(time).over(so_far) == col("lap_number"), F.sum(time).over(so_far)).alias("elapsed_milliseconds"))
+    in_order = lap.orderBy(elapsed.asc_nulls_last())
+    ahead = F.max(elapsed).over(lap.orderBy(elapsed).rangeBetween(Window.unboundedPreceding, -1))
+    placed = timed.select(
+        "*", F.when(elapsed.isNotNull(), F.rank().over(in_order)).alias("running_position"),
+        (elapsed - F.min(elapsed).over(lap)).alias("gap_to_leader_milliseconds"),
+        (elapsed - ahead).alias("gap_to_next_milliseconds"))
+    # A known elapsed time means that the row before is the lap before.
+    return placed.withColumn("places_gained", F.lag("running_position").over(entry) - col("running_position"))

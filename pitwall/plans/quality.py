@@ -9,7 +9,7 @@ one-row aggregate; the report is the union of those rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -216,6 +216,60 @@ def quality_report(m: RaceModels, persist: bool = True) -> DataFrame:
     return grade(reduce(DataFrame.unionByName, parts))
 
 
+# ---------------------------------------------------------------- checks by tag
+
+@dataclass(frozen=True)
+class TaggedCheck:
+    """A business rule with the tags under which it can be run: its subject and what kind of check it is."""
+    check_name: str
+    subject: str
+    kind: str
+    severity: str
+    violations: Callable[[RaceModels], DataFrame]
+
+    @property
+    def tags(self) -> tuple[str, ...]:
+        return "f1", self.subject, self.kind
+
+
+def _recheck(name: str, recheck: Callable[[RaceModels], DataFrame]) -> Callable[[RaceModels], DataFrame]:
+    """One rule of a grouped recheck."""
+    return lambda m: recheck(m).where(col("rule_name") == name)
+
+
+TAGGED = [
+    TaggedCheck("rule_no_large_mismatch", "laps", "quality", "warn", rules.rule_no_large_mismatch),
+    TaggedCheck("rule_lap_rollup_ranges", "laps", "range_check", "warn", rules.rule_lap_rollup_ranges),
+    TaggedCheck("rule_pit_count_reconciles", "pit_stops", "consistency", "error", rules.rule_pit_count_reconciles),
+    TaggedCheck("rule_pit_lap_bounds", "pit_stops", "consistency", "error", rules.rule_pit_lap_bounds),
+    TaggedCheck("rule_pit_duration_ranges", "pit_stops", "range_check", "warn", rules.rule_pit_duration_ranges),
+    *(TaggedCheck(name, subject, kind, severity, _recheck(name, recheck)) for name, subject, kind, severity, recheck in (
+        ("lap_mismatch_flag", "laps", "consistency", "error", logic_checks.flag_consistency_checks),
+        ("lap_category_values", "laps", "accepted_values", "error", logic_checks.flag_consistency_checks),
+        ("best_session", "qualifying", "best_session", "error", logic_checks.qualifying_logic_checks),
+        ("qualified_flags", "qualifying", "flags", "warn", logic_checks.qualifying_logic_checks),
+        ("sessions_entered", "qualifying", "consistency", "error", logic_checks.qualifying_logic_checks),
+        ("best_session_values", "qualifying", "accepted_values", "error", logic_checks.qualifying_logic_checks))),
+]
+
+
+def checks_by_tag(m: RaceModels, tags: Sequence[str] | None = None) -> DataFrame:
+    """The business rules that carry one of ``tags``, reported once under each of these; without ``tags``, all under all.
+
+    Only the chosen rules run, each once however many of its tags are chosen. Checks that pass have rows too.
+    """
+    known = {tag for check in TAGGED for tag in check.tags}
+    if unknown := set(tags or ()) - known:
+        raise ValueError(f"no check has the tags {sorted(unknown)}; known are {sorted(known)}")
+    parts = []
+    for check in TAGGED:
+        chosen = [t for t in check.tags if tags is None or t in tags]
+        if chosen:
+            counted = _count_row("", check.check_name, "", check.violations(m), check.severity)
+            parts.append(counted.select(F.explode(F.array(*map(F.lit, chosen))).alias("tag"), "check_name", "failures", "severity"))
+    return grade(reduce(DataFrame.unionByName, parts))
+
+
 # ---------------------------------------------------------------- raw source checks
 
 # Parent of each id column, as (table, key column).
@@ -229,8 +283,7 @@ NO_KEY = ("lap_times", "pit_stops")
 def source_check_plan(columns: dict[str, list[str]]) -> list[tuple[str, str, str, tuple | None]]:
     """(table, check, column, parent) for every declared raw-table check, derived from the schemas."""
     plan = []
-    for table in RAW_TABLES:
-        cols = columns[table]
+    for table, cols in columns.items():
         key = RAW_KEYS.get(table) if table not in NO_KEY else None
         not_null = []
         if key:
@@ -253,18 +306,20 @@ def source_check_plan(columns: dict[str, list[str]]) -> list[tuple[str, str, str
     return plan
 
 
-def source_tests(raw: dict[str, DataFrame]) -> DataFrame:
-    """Declared not-null, unique and referential checks on every raw table, with failure counts.
+def source_tests(raw: dict[str, DataFrame], tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Declared not-null, unique and referential checks on the raw ``tables``, with failure counts.
+
+    ``raw`` must also have the tables that these refer to.
 
     One scan per table counts how often each checked column holds each value,
     combined on every task before the shuffle; all checks are read off these
     counts. An id that fills much of a table is thus one row when it is looked
     up among the parents' keys.
     """
-    plan = source_check_plan({t: raw[t].columns for t in RAW_TABLES})
+    plan = source_check_plan({t: raw[t].columns for t in tables})
     keyed = {(table, column) for table, kind, column, _ in plan if kind != "not_null"}
     counts = []
-    for table in RAW_TABLES:
+    for table in tables:
         columns = dict.fromkeys(column for t, _, column, _ in plan if t == table)
         # a column that is only checked for NULLs needs no distinct values
         values = [F.struct(F.lit(c).alias("column_name"), (
@@ -272,7 +327,7 @@ def source_tests(raw: dict[str, DataFrame]) -> DataFrame:
             for c in columns]
         counts.append(raw[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*values))))
     counts = reduce(DataFrame.unionByName, counts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    checked = raw["races"].sparkSession.createDataFrame(
+    checked = raw[tables[0]].sparkSession.createDataFrame(
         [(t, kind, c, ".".join(parent) if parent else None) for t, kind, c, parent in plan],
         "table_name string, check_name string, column_name string, parent string")
     parents = reduce(DataFrame.unionByName, [

@@ -46,3 +46,14 @@ def test_faults_are_counted(reports):
     assert more.pop(("rule_negative_points", "rule", "")) == 1
     assert more.pop(("rule_constructor_results_grain", "rule", "")) == 1
     assert set(more) <= {key for key in more if key[0] == "stg_driver_standings"}
+
+
+def test_only_checks_with_a_chosen_tag_run(spark, sf0001):
+    models = RaceModels(spark, sf0001)
+    every = quality.checks_by_tag(models).collect()
+    assert len(every) == 33 and {r["check_status"] for r in every} <= {"pass", "warn", "error"}
+    chosen = quality.checks_by_tag(models, ["laps", "range_check"])
+    expected = sorted(tuple(r) for r in every if r["tag"] in ("laps", "range_check"))
+    assert sorted(map(tuple, chosen.collect())) == expected and len(expected) == 6
+    with pytest.raises(ValueError):
+        quality.checks_by_tag(models, ["lapz"])
