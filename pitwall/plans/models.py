@@ -113,7 +113,8 @@ class RaceModels:
 
     @cached_property
     def lap_reconciliation(self) -> DataFrame:
-        return rollups.lap_reconciliation(self.lap_rollup, self.stg_results, self.as_of)
+        results = self.stg_results if "stg_results" in vars(self) else staging.results_laps(self.raw["results"])
+        return rollups.lap_reconciliation(self.lap_rollup, results, self.as_of)
 
     @cached_property
     def pit_stop_rollup(self) -> DataFrame:
@@ -175,4 +176,5 @@ class RaceModels:
 
     @cached_property
     def mart_driver_racecraft(self) -> DataFrame:
-        return marts.mart_driver_racecraft(self.fct_race_results, self.dim_drivers, self.dim_seasons)
+        fact = self.fct_race_results if "fct_race_results" in vars(self) else self.results_only_fact
+        return marts.mart_driver_racecraft(fact, self.dim_drivers, self.dim_seasons)

@@ -181,6 +181,12 @@ def stg_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
                                           count_col="duplicate_race_result_count"))
 
 
+def results_laps(raw: DataFrame) -> DataFrame:
+    """The laps completed of each race entry, as in ``stg_results``; reads and shuffles only what that takes."""
+    needed = ["race_result_id", "race_id", "driver_id", "race_points", "race_laps_completed", "ingestion_timestamp"]
+    return keep_best_row(typed_results(raw).select(needed), ["race_id", "driver_id"], result_ranking())
+
+
 def stg_sprint_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
     """Sprint results: keys, typed numbers and parsed times; no deduplication."""
     return raw.select(

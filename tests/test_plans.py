@@ -68,3 +68,14 @@ def test_fact_joins_add_no_shuffle_at_scale(spark, sf0001):
     pair_shuffles = [k for k in keys if "driver_id" in k]
     assert len(pair_shuffles) == 6
     assert "SortMergeJoin" in text
+
+
+def test_lap_counts_read_only_the_results_columns_they_need(spark, sf0001):
+    text = plan(jobs.rule_lap_counts_agree(spark, sf0001))
+    schema = next(line for line in text.splitlines() if line.startswith("ReadSchema") and "resultId" in line)
+    assert not any(column in schema for column in ("constructorId", "statusId", "fastestLap", "milliseconds", "grid"))
+
+
+def test_the_racecraft_mart_reads_no_timings(spark, sf0001):
+    text = plan(jobs.mart_driver_racecraft(spark, sf0001))
+    assert not any(table in text for table in ("lap_times.parquet", "pit_stops.parquet", "qualifying.parquet"))
