@@ -153,8 +153,9 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse
 
     # 3. lap reconciliation of groups touched by new laps or results, from the full stored tables
     recon_groups = _keys(touched_laps, touched_results)
+    merge_all({"lap_rollup": (rollups.lap_rollup(groups("stg_lap_times", touched_laps), as_of), PAIR)})
     merge_all({"lap_reconciliation": (rollups.lap_reconciliation(
-        rollups.lap_rollup(groups("stg_lap_times", recon_groups), as_of), groups("stg_results", recon_groups), as_of), PAIR)})
+        groups("lap_rollup", recon_groups), groups("stg_results", recon_groups), as_of), PAIR)})
 
     # 4. fact rows touched by new results, laps, stops or qualifying, or by changed reference rows
     races = now("stg_races")
