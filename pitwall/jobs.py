@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import build, comparisons, constructors, logic_checks, marts, quality, rules, staging, standings
+from pitwall.plans import build, comparisons, constructors, logic_checks, marts, quality, quarantine, rules, staging, standings
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
 from pitwall.sources.schemas import RAW_SCHEMAS
@@ -305,6 +305,13 @@ def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = No
     return build.full_build(spark, raw_dir, warehouse_dir or work_folder(spark, "full-build"), loaded_at)
 
 
+def checked_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, loaded_at=DEFAULT_AS_OF) -> DataFrame:
+    """Build every table from raw rows that pass the source checks, the others quarantined; returns the stored fact."""
+    root = warehouse_dir or work_folder(spark, "checked-build")
+    quarantine.checked_build(spark, read_sources(spark, raw_dir, RAW_SCHEMAS), root, loaded_at)
+    return Warehouse(spark, root).read("fct_race_results")
+
+
 def _rule(fn):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         return fn(_models(spark, raw_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.plans.constructors import LOGGED as LOGGED_CONSTRUCTORS, new_constructor_rows
 from pitwall.plans.contracts import GOLD_CONTRACTS
 from pitwall.plans.models import RaceModels
+from pitwall.plans.quality import observed_report, row_check_metrics
 from pitwall.sources import conform, read_sources
 from pitwall.sources.warehouse import Warehouse, Written
 
@@ -35,14 +36,17 @@ BUILD_LEVELS = (
     ("lap_reconciliation", "fct_race_results"),
     ("mart_circuit_performance", "mart_driver_racecraft"),
 )
+BUILD_CHECKS = "build_checks"
 BUILD_ORDER = tuple(name for level in BUILD_LEVELS for name in level)
 
 
-def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at: datetime,
-               models: RaceModels | None = None) -> DataFrame:
+def full_build(spark: SparkSession, raw_dir: str | None, warehouse_dir: str, loaded_at: datetime,
+               models: RaceModels | None = None, alongside: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build and store every table; append and return one audit row per logged model.
 
     The staged constructor tables are stored too if ``models`` has their raw tables.
+    The declared row checks of each table are counted while it is written, without another
+    scan, and stored as ``build_checks``. ``alongside`` has further tables to commit with these.
     """
     m = models or RaceModels(spark, raw=read_sources(spark, raw_dir))
     wh = Warehouse(spark, warehouse_dir)
@@ -53,10 +57,12 @@ def full_build(spark: SparkSession, raw_dir: str, warehouse_dir: str, loaded_at:
         for name in level:
             df = getattr(m, name)
             tables[name] = conform(df, GOLD_CONTRACTS[name], name) if name in GOLD_CONTRACTS else df
-        written.update(wh.write_many(tables, run_id))
+        written.update(wh.write_many(tables, run_id, observed={name: row_check_metrics(name) for name in level}))
         for name in level:
             # downstream models read the stored rows, not the lineage that produced them
             setattr(m, name, spark.read.parquet(written[name][0]))
     constructors = new_constructor_rows(m.raw, lambda name: None, use_incremental=False)
-    written.update(wh.write_many({name: rows for name, (rows, _) in constructors.items()}, run_id))
+    further = {name: rows for name, (rows, _) in constructors.items()} | (alongside or {})
+    further[BUILD_CHECKS] = observed_report(spark, {name: w.observed for name, w in written.items()})
+    written.update(wh.write_many(further, run_id))
     return wh.commit(written, run_id, loaded_at, logged=(*LOGGED_MODELS, LOGGED_CONSTRUCTORS))

@@ -61,15 +61,29 @@ def _row_checks(spec: dict[str, list]) -> list[RowCheck]:
     return out
 
 
+def _failures(rc: RowCheck) -> Column:
+    """How many rows fail a row-level check."""
+    cond = F.coalesce(rc.violation(), F.lit(False))
+    if rc.where:
+        cond = cond & F.coalesce(F.expr(rc.where), F.lit(False))
+    return F.count_if(cond)
+
+
+def row_check_metrics(name: str) -> dict[str, Column]:
+    """The failure count of every row-level check declared for a model, to be observed while it is written."""
+    return {f"c{i}": _failures(rc) for i, rc in enumerate(_row_checks(DECLARED.get(name, {})))}
+
+
+def observed_report(spark: SparkSession, observed: dict[str, dict[str, int]]) -> DataFrame:
+    """The graded report of row-level checks from the counts observed for each model: one row per check."""
+    rows = [(name, rc.check_name, rc.column_name, int(observed[name][f"c{i}"]), rc.severity)
+            for name in observed for i, rc in enumerate(_row_checks(DECLARED.get(name, {})))]
+    return grade(spark.createDataFrame(rows, REPORT_SCHEMA.rsplit(",", 1)[0]))
+
+
 def _row_check_counts(name: str, df: DataFrame, row_checks: list[RowCheck]) -> DataFrame:
     """All row-level failure counts of one table from one scan, one output row per check."""
-    def hits(rc: RowCheck) -> Column:
-        cond = F.coalesce(rc.violation(), F.lit(False))
-        if rc.where:
-            cond = cond & F.coalesce(F.expr(rc.where), F.lit(False))
-        return F.count_if(cond)
-
-    counts = df.agg(*[hits(rc).alias(f"c{i}") for i, rc in enumerate(row_checks)])
+    counts = df.agg(*[_failures(rc).alias(f"c{i}") for i, rc in enumerate(row_checks)])
     entries = F.array(*[F.struct(F.lit(rc.check_name).alias("check_name"), F.lit(rc.column_name).alias("column_name"),
                                  F.col(f"c{i}").alias("failures"), F.lit(rc.severity).alias("severity"))
                         for i, rc in enumerate(row_checks)])
