@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.functions import duration_ms
-from pitwall.plans import build, comparisons, constructors, logic_checks, marts, quality, quarantine, rules, staging, standings
+from pitwall.plans import (build, comparisons, constructors, history, logic_checks, marts, quality, quarantine, rules, staging,
+                           standings, strength)
 from pitwall.plans.models import DEFAULT_AS_OF, RaceModels
 from pitwall.sources import freshness, read_source, read_sources
 from pitwall.sources.schemas import RAW_SCHEMAS
@@ -312,6 +313,21 @@ def checked_build(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     return Warehouse(spark, root).read("fct_race_results")
 
 
+def record_history(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, loaded_at=DEFAULT_AS_OF) -> DataFrame:
+    """Every version of every raw racing record, how long it was valid and what changed.
+
+    With the ``warehouse_dir`` of an earlier run, only what arrived since is added.
+    """
+    wh = Warehouse(spark, warehouse_dir or work_folder(spark, "record-history"))
+    history.record_changes(read_sources(spark, raw_dir, history.RECORDED), wh, loaded_at)
+    return history.record_history(wh)
+
+
+def driver_strength(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drivers of all eras ranked by whom they finished ahead of."""
+    return strength.driver_strength(staging.results_with(read_source(spark, raw_dir, "results"), "race_final_position_order"))
+
+
 def _rule(fn):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         return fn(_models(spark, raw_dir))

@@ -181,10 +181,15 @@ def stg_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
                                           count_col="duplicate_race_result_count"))
 
 
-def results_laps(raw: DataFrame) -> DataFrame:
-    """The laps completed of each race entry, as in ``stg_results``; reads and shuffles only what that takes."""
+def results_with(raw: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each race entry, as in ``stg_results``; reads and shuffles only what these take."""
     needed = ["race_result_id", "race_id", "driver_id", "race_points", "race_laps_completed", "ingestion_timestamp"]
-    return keep_best_row(typed_results(raw).select(needed), ["race_id", "driver_id"], result_ranking())
+    return keep_best_row(typed_results(raw).select(*dict.fromkeys([*needed, *columns])), ["race_id", "driver_id"], result_ranking())
+
+
+def results_laps(raw: DataFrame) -> DataFrame:
+    """The laps completed of each race entry."""
+    return results_with(raw)
 
 
 def stg_sprint_results(raw: DataFrame, pad_fraction: bool = True) -> DataFrame:
