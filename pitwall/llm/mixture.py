@@ -9,6 +9,8 @@ are drawn several times.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,24 +57,35 @@ def tempered_targets(cells: DataFrame, exponent: float) -> DataFrame:
     return cells
 
 
+def largest_gap(cells: DataFrame) -> float:
+    """How far the weights of any source, language or topic are from its target, as a part of the target."""
+    shares = F.array(*[F.struct(F.lit(c).alias("margin"), F.col(c).alias("value"), F.col(f"{c}_target").alias("target"), "weight") for c in CELL])
+    sums = cells.select(F.inline(shares)).groupBy("margin", "value").agg((F.sum("weight") / F.first("target") - 1).alias("gap"))
+    return sums.agg(F.max(F.abs("gap"))).first()[0] or 0.0
+
+
 def fit_weights(cells: DataFrame, tolerance: float = 1e-3, rounds_at_once: int = 3, most_rounds: int = 60) -> DataFrame:
     """Scale ``weight`` of the cells until the sums of all margins match their targets.
 
     ``cells`` has the cell columns, ``tokens`` and a ``..._target`` share for
     each margin. Cells are few, since documents are summed first. Targets that
-    contradict each other have no exact fit; the last round then stands.
+    contradict each other (a language that only one source has, say) have no exact fit;
+    the last round then stands, and a warning tells how far the shares are off.
     """
     cells = store(cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0)))), "cells")
+    gap = float("inf")
     for _ in range(0, most_rounds, rounds_at_once):
         for _ in range(rounds_at_once):
             for column in CELL:
                 whole = F.sum("weight").over(Window.partitionBy(column))
                 cells = cells.withColumn("weight", F.col("weight") * F.col(f"{column}_target") / whole)
         cells = store(cells, "cells")
-        first = CELL[0]
-        gap = cells.groupBy(first).agg((F.sum("weight") / F.first(f"{first}_target") - 1).alias("gap"))
-        if (gap.agg(F.max(F.abs("gap"))).first()[0] or 0) < tolerance:
+        before, gap = gap, largest_gap(cells)
+        if gap < tolerance:
+            return cells
+        if gap > 0.99 * before:  # more rounds would not bring the shares closer
             break
+    warnings.warn(f"the target shares contradict each other; some are missed by up to {gap:.1%} of their size", stacklevel=2)
     return cells
 
 

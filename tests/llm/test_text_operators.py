@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 import re
+import warnings
 from collections import Counter
 
 import pytest
@@ -342,6 +343,20 @@ def test_mixture_reaches_its_targets(spark):
     assert mixture.sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_all_margins_are_fitted_or_a_warning_tells(spark):
+    columns = "cell_source string, cell_lang string, cell_topic string, tokens long"
+    fitting = [("a", "en", "x", 90), ("a", "de", "y", 20), ("b", "en", "y", 30), ("b", "de", "x", 60), ("a", "en", "y", 5)]
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        fitted = mixture.fit_weights(mixture.tempered_targets(spark.createDataFrame(fitting, columns), 0.7))
+    assert mixture.largest_gap(fitted) < 1e-3
+    # "de" comes only from "b", and "b" has nothing else, but equal shares of three languages ask for a third of the tokens
+    apart = [("a", "en", "x", 90), ("a", "fr", "x", 90), ("b", "de", "x", 10)]
+    with pytest.warns(UserWarning, match="contradict"):
+        missed = mixture.fit_weights(mixture.tempered_targets(spark.createDataFrame(apart, columns), 0.0))
+    assert mixture.largest_gap(missed) > 0.1
+
+
 def test_drawn_documents_have_the_target_shares(spark):
     draw = random.Random(4)
     rows = [(i, " ".join(made_up_words(i, 10)), draw.choices(["en", "de", "fr"], [7, 2, 1])[0],
