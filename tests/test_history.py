@@ -94,3 +94,10 @@ def test_given_tables(spark, odd_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     history.record_changes(raw, wh, DAY[5])
     assert as_set(history.record_history(wh)) == expected(raw)
+
+
+def test_values_that_name_a_record_are_not_shuffled_again(spark):
+    for table, rows in made_up_corrections(spark).items():
+        lines = history.deliveries(table, rows)._jdf.queryExecution().executedPlan().toString().splitlines()
+        partial = [line for line in lines if "partial_m" in line]
+        assert partial and not any("raceId, raceId" in line or "driverId, driverId" in line for line in partial)
