@@ -79,3 +79,7 @@ def test_lap_counts_read_only_the_results_columns_they_need(spark, sf0001):
 def test_the_racecraft_mart_reads_no_timings(spark, sf0001):
     text = plan(jobs.mart_driver_racecraft(spark, sf0001))
     assert not any(table in text for table in ("lap_times.parquet", "pit_stops.parquet", "qualifying.parquet"))
+
+
+def test_values_of_a_lap_are_shuffled_once(spark, sf0001):
+    assert "max_by" not in plan(jobs.stg_lap_times(spark, sf0001))
