@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 import tempfile
 
 import pytest
@@ -93,3 +94,20 @@ def test_the_audit_log_has_every_committed_run(spark, tmp_path):
     wh.write("t", spark.range(9), 3)  # a run that stops before its commit
     log = Warehouse(spark, wh.root).audit_log().collect()
     assert {tuple(r) for r in log} == {(run, "t", run, dt.datetime(2027, 1, run)) for run in (1, 2)}
+
+
+def test_tables_are_stored_with_strong_compression(spark, tmp_path):
+    written = Warehouse(spark, str(tmp_path)).write("t", spark.range(9), 1)
+    assert all(p.name.endswith(".zstd.parquet") for p in Path(written.path).glob("*.parquet"))
+
+
+def test_a_merge_into_all_buckets_is_written_without_gathering_them(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), rows_per_bucket=100)
+    at, schema = dt.datetime(2027, 1, 1), "race int, lap int, v string"
+    old = spark.createDataFrame([(r, lap, "old") for r in range(40) for lap in range(20)], schema)
+    new = spark.createDataFrame([(r, lap, "new") for r in range(40) for lap in range(1, 21)], schema)
+    wh.commit({"laps": wh.write("laps", old, 1)}, 1, at)
+    merged = wh.merge("laps", new, ["race", "lap"], 2)
+    assert merged.parts is None and merged.rows == 40 * 21
+    wh.commit({"laps": merged}, 2, at)
+    assert {(r["v"], r["count"]) for r in wh.read("laps").groupBy("v").count().collect()} == {("old", 40), ("new", 800)}
