@@ -18,6 +18,7 @@ from pitwall.plans.build import full_build
 from pitwall.plans.models import RaceModels
 from pitwall.plans.quality import source_check_plan
 from pitwall.sources.scratch import work_folder
+from pitwall.sources.tables import COMPRESSION
 
 col = F.col
 FAILED, ACCEPTED = "failed_checks", "is_accepted"
@@ -61,7 +62,7 @@ def check_sources(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, D
     def store(table: str) -> DataFrame:
         rows = failed_checks(table, raw[table], accepted).withColumn(ACCEPTED, F.size(FAILED) == 0)
         path = work_folder(spark, f"checked-{table}")
-        rows.write.partitionBy(ACCEPTED).parquet(path)
+        rows.write.partitionBy(ACCEPTED).parquet(path, compression=COMPRESSION)
         return spark.read.schema(rows.schema).parquet(path)
 
     last = tuple(t for t in raw if not any(t in level for level in PARENTS_FIRST))
