@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 col = F.col
 
@@ -24,9 +25,17 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Repeated non-NULL values, with how often each occurs (``n``)."""
-    return (df.where(col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-            .where(col("n") > 1))
+    """Repeated non-NULL values, with how often each occurs (``n``).
+
+    Hashes kept as hexadecimal text are grouped as bytes, which take half the space in the shuffle.
+    """
+    known = df.where(col(column).isNotNull())
+    if df.schema[column].dataType != StringType():
+        return known.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(col("n") > 1)
+    is_hex = F.lower(F.hex(F.unhex(column))).eqNullSafe(col(column))
+    counts = known.groupBy(F.when(is_hex, F.unhex(column)).alias("bytes"), F.when(~is_hex, col(column)).alias("text"))
+    return (counts.agg(F.count(F.lit(1)).alias("n")).where(col("n") > 1)
+            .select(F.coalesce("text", F.lower(F.hex("bytes"))).alias(column), "n"))
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str], count_col: str = "n") -> DataFrame:

@@ -42,3 +42,11 @@ def test_value_checks(spark):
     accepted = checks.check_accepted_values(spark.createDataFrame([("X",), ("DNF",), (None,)], "o string"), "o",
                                             ["DNF"])
     assert [tuple(r) for r in accepted.collect()] == [("X", 1)]
+
+
+def test_repeated_hashes_and_texts_are_told_apart(spark):
+    """Hexadecimal hashes are compared as bytes, but capitals and other texts still count as they are."""
+    values = ["00ff", "00ff", "00FF", "0ff", "x", "x", "", "", None, None]
+    found = checks.check_unique(spark.createDataFrame([(v,) for v in values], "k string"), "k")
+    assert {tuple(r) for r in found.collect()} == {("00ff", 2), ("x", 2), ("", 2)}
+    assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
