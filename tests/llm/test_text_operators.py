@@ -137,6 +137,19 @@ def test_similar_lines_meet_within_a_family_of_less_similar_ones(spark):
     assert linked >= 0.97 * 60 and len(set(component.values())) == linked
 
 
+def test_documents_are_cut_into_lines_once(spark, monkeypatch):
+    cut, lines_of = [], fuzzy_lines.lines_of
+    monkeypatch.setattr(fuzzy_lines, "lines_of", lambda docs: cut.append(docs) or lines_of(docs))
+    assert texts_by_id(fuzzy_lines.drop_repeated_lines(table(spark, ["a line", "a line", "another"]))) == {0: "a line", 1: "", 2: "another"}
+    assert len(cut) == 1
+
+
+def test_lines_of_too_different_length_are_not_compared(spark):
+    rows = spark.createDataFrame([((1, 5, 5, 80), (2, 5, 5, 100)), ((1, 5, 5, 79), (2, 5, 5, 100)), ((1, 5, 5, 100), (2, 5, 5, 79))],
+                                 "x struct<key:long,low_bits:long,high_bits:long,size:int>, y struct<key:long,low_bits:long,high_bits:long,size:int>")
+    assert [r[0] for r in rows.select(fuzzy_lines.alike("x", "y")).collect()] == [True, False, False]
+
+
 def test_lines_of_families_equal_an_all_pairs_comparison(spark):
     draw, lines = random.Random(8), []
     for seed in range(5):  # copies with a few changed words of lines of 6 to 90 words: some are similar, some not quite
