@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
 col = F.col
+RUN = 8
 
 
 def _c(c) -> Column:
@@ -43,6 +44,20 @@ def check_unique_combination(df: DataFrame, columns: Sequence[str], count_col: s
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col)).where(col(count_col) > 1)
 
 
+def check_unique_numbers(df: DataFrame, columns: Sequence[str], number: str, count_col: str = "n") -> DataFrame:
+    """``check_unique_combination`` of ``columns`` and an integer column that mostly runs on within them, such as laps.
+
+    ``RUN`` neighbouring numbers share one row of counters, so a task holds
+    far fewer groups than there are different combinations.
+    """
+    slot = F.coalesce(F.pmod(number, F.lit(RUN)), F.lit(0))  # NULL numbers have a run of their own, with one counter
+    runs = df.groupBy(*columns, (col(number) - slot).alias("_start")).agg(
+        *(F.count(F.when(slot == i, 1)).alias(f"_n{i}") for i in range(RUN)))
+    counts = F.array(*(F.struct((col("_start") + i).cast(df.schema[number].dataType).alias(number), col(f"_n{i}").alias(count_col))
+                       for i in range(RUN)))
+    return runs.select(*columns, F.inline(F.filter(counts, lambda c: c[count_col] > 1)))
+
+
 def check_relationship(df: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Rows whose non-NULL ``column`` has no ``parent.field`` (an anti join on the value)."""
     keys = parent.select(col(field).alias("_parent_key")).where(col("_parent_key").isNotNull()).distinct()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pitwall.operators import checks
+from pitwall.plans import rules
 
 
 def test_not_null_unique_and_combination(spark):
@@ -16,6 +19,21 @@ def test_not_null_unique_and_combination(spark):
     assert checks.check_unique_combination(clean, ["k", "v"]).count() == 0
 
 
+def test_unique_numbers_are_counted_in_runs(spark):
+    """The same repeats as by comparing each combination, from a row for each run of numbers instead of each number."""
+    keys = [(k, n) for k in (1, 2, None) for n in range(-9, 40)] + [(1, 7), (1, 7), (1, 8), (2, -9), (None, 0), (3, None), (3, None), (4, None)]
+    df = spark.createDataFrame([*keys, (5, 2**31 - 1), (5, 2**31 - 1), (5, -2**31), (5, -2**31)], "k bigint, lap int")
+    found, expected = checks.check_unique_numbers(df, ["k"], "lap", "times"), checks.check_unique_combination(df, ["k", "lap"], "times")
+    assert found.dtypes == expected.dtypes
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() == 7
+
+
+def test_laps_are_not_grouped_one_by_one(spark):
+    laps = spark.createDataFrame([(1, 1, lap) for lap in range(80)], "raceId bigint, driverId bigint, lap int")
+    plan = rules.rule_lap_grain(SimpleNamespace(raw={"lap_times": laps}))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [race_id" in plan and "lap_number" not in plan.split("Aggregate [race_id")[1].split("]")[0]
+
+
 def test_relationship_and_not_in(spark):
     child = spark.createDataFrame([(1,), (2,), (None,)], "s bigint")
     parent = spark.createDataFrame([(1,)], "id bigint")
