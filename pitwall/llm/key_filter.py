@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.rows import pieces
+
 BITS = 1 << 25  # 4 MB, sent to every task whatever the number of keys
 
 
@@ -31,7 +33,7 @@ def key_filter(keys: DataFrame, column: str, bits: int = BITS) -> Callable[[Data
 
     def run(batches):
         flags = sent.value
-        for batch in batches:
+        for batch in pieces(batches):
             slots = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
             part, position = np.divmod(slots, 32768)
             hit = flags[part, position // 8] >> (position % 8).astype(np.uint8) & 1

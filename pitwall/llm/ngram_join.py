@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.key_filter import key_filter
-from pitwall.llm.rows import store
+from pitwall.llm.rows import pieces, store
 
 GRAM_WORDS = 5
 HASH_BYTES = 6  # 48-bit n-gram hashes: a set of 20,000 n-grams is miscounted by one in about a million cases
@@ -84,7 +84,7 @@ def text_sets(docs: DataFrame, n: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, nodes, sets = [], [], []
             for text in batch.column(1).to_pylist():
                 grams = gram_set(text, n)
@@ -112,7 +112,7 @@ def common_grams(sets: DataFrame, most: int = COMMON_GRAMS) -> np.ndarray:
             grams, n = np.unique(np.concatenate(parts), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(grams[n > 1].astype(np.int64)), pa.array(n[n > 1])], names=["gram", "n"])
         parts, held = [], 0
-        for batch in batches:
+        for batch in pieces(batches):
             for packed in batch.column(0).to_pylist():
                 parts.append(unpack(packed))
                 held += len(parts[-1])
@@ -133,7 +133,7 @@ def front_postings(sets: DataFrame, common: np.ndarray) -> DataFrame:
 
     def run(batches):
         known, ranks = sent.value
-        for batch in batches:
+        for batch in pieces(batches):
             grams, nodes, sizes, places = [], [], [], []
             for node, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = unpack(packed)
@@ -181,7 +181,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .join(wanted.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
 
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 a, b = unpack(a), unpack(b)

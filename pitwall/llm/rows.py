@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from pitwall.sources.raw import table_path
 from pitwall.sources.scratch import work_folder
 
+PIECE_BYTES = 1 << 21
+
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Lazy scan of ``<base_dir>/<table>.parquet``."""
@@ -31,6 +33,18 @@ def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], most_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches of about ``most_bytes``; a row is never split.
+
+    Values converted to Python objects take several times their space, and a
+    worker process keeps what it once took. So long texts are converted a few at a time.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def add_columns(rows: DataFrame, inputs: list[str], added: StructType,
                 make: Callable[[], Callable[..., list[tuple]]]) -> DataFrame:
     """Append columns computed in Python from ``inputs``, keeping every other column untouched.

@@ -8,10 +8,12 @@ import re
 import warnings
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import chat, decontaminate, fuzzy_lines, mixture, ngram_join, pseudonyms, secrets, shards, syncmers, toxicity
+from pitwall.llm.rows import pieces
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \n\t", "one", "one two", "é ü 漢字", "same text here", "same text here", "long " * 5000]
@@ -95,6 +97,14 @@ def test_similar_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == {g for _, g in got.values()}
 
 
+def test_pieces_of_a_batch_are_small_and_keep_all_rows():
+    texts = ["x" * 1000] * 50 + ["y" * 9000] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    found = list(pieces([batch, batch.slice(0, 0)], 10_000))
+    assert [t for piece in found for t in piece["text"].to_pylist()] == texts
+    assert max(piece.nbytes for piece in found) < 20_000
+
+
 def test_similar_groups_of_an_empty_table(spark):
     assert ngram_join.similar_groups(table(spark, ["x"]).limit(0)).count() == 0
 
