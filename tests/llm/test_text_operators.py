@@ -8,6 +8,7 @@ import re
 import warnings
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,23 @@ def test_lines_of_too_different_length_are_not_compared(spark):
     assert [r[0] for r in rows.select(fuzzy_lines.alike("x", "y")).collect()] == [True, False, False]
 
 
+def test_lines_that_quote_a_passage_but_miss_the_similarity_are_not_compared_in_full(spark, monkeypatch):
+    draw, compared, verified = random.Random(4), [], fuzzy_lines.verified
+    passage, *own = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=k)) for k in [430] + [70] * 40)
+    monkeypatch.setattr(fuzzy_lines, "verified", lambda pairs, lines: compared.append(pairs.distinct().count()) or verified(pairs, lines))
+    assert fuzzy_lines.similar_lines(table(spark, [passage + rest for rest in own])).count() == 0
+    assert compared[1] <= 40  # of 780 pairs
+
+
+def test_lines_differ_in_at_most_as_many_parities_as_sequences():
+    lines = [" ".join(made_up_words(seed, 20) + made_up_words(9, n)) for seed in range(6) for n in (0, 40, 400)] + ["a", "", "aaaaaa", "aaaaaaaa"]
+    words = fuzzy_lines.parities(lines).view(np.uint64)
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines):
+            x, y = (Counter(line.ljust(3, "\0")[k:k + 3] for k in range(max(len(line), 3) - 2)) for line in (a, b))
+            assert np.bitwise_count(words[i] ^ words[j]).sum() <= ((x - y) + (y - x)).total()
+
+
 def test_lines_of_families_equal_an_all_pairs_comparison(spark):
     draw, lines = random.Random(8), []
     for seed in range(5):  # copies with a few changed words of lines of 6 to 90 words: some are similar, some not quite
