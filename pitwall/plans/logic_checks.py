checks_by_tag: roll laps and stops up once for all rules

Symptom: checks_by_tag shuffled laps and pit stops again for nearly every rule, and read 663 MB of shuffle on ten times the sf0.1 tables.
Evidence: Each rule planned its own lap reconciliation or pit-stop rollup, and each of the two lap flags also staged laps, results and qualifying for rechecks that carry no tag.
Fix: Store the models that several chosen rules read, count the rules of a grouped recheck together, and let a recheck run only the rules asked for.
Effect: at 1 GB of input CPU 1070 -> 703 s, shuffle 3.84 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.68 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 4831 -> 2663 s, shuffle 28.34 -> 24.65 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.04 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 906 -> 503 MB; with hot keys, at 1 GB of input CPU 1051 -> 651 s, shuffle 3.40 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.69 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -7,6 +7,7 @@ except where a rule compares two tables.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
@@ -47,29 +48,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def flag_consistency_checks(m: RaceModels) -> DataFrame:
-    """Stored flags and categories of laps, qualifying, results and the reconciliation, rechecked."""
-    laps, quali, results, recon = m.stg_lap_times, m.stg_qualifying, m.stg_results, m.lap_reconciliation
+def flag_consistency_checks(m: RaceModels, rules: Collection[str] | None = None) -> DataFrame:
+    """Stored flags and categories of laps, qualifying, results and the reconciliation, rechecked.
+
+    With ``rules`` only these run, and tables that none of them needs are not read.
+    """
     quali_bad = reduce(lambda x, y: x | y, [
         _differs(col(f"is_anomalous_q{n}"), over_threshold(f"q{n}_time_milliseconds")) for n in (1, 2, 3)])
-    return _union([
-        _rows(laps, "lap_anomaly_flag", _differs(col("is_anomalous_lap"), over_threshold("lap_time_milliseconds")),
-              col("lap_time_surrogate_key"), "row_key"),
-        _rows(quali, "qualifying_anomaly_flags", quali_bad, col("qualify_surrogate_key"), "row_key"),
-        _violations(results, {
+    checks = [
+        (m.stg_lap_times, "lap_time_surrogate_key", {
+            "lap_anomaly_flag": _differs(col("is_anomalous_lap"), over_threshold("lap_time_milliseconds"))}),
+        (m.stg_qualifying, "qualify_surrogate_key", {"qualifying_anomaly_flags": quali_bad}),
+        (m.stg_results, "race_result_surrogate_key", {
             "fastest_lap_cleaned": col("is_inconsistent_fastest_lap") & col("race_fastest_lap").isNotNull(),
-            "fastest_lap_within_laps": col("race_fastest_lap") > col("race_laps_completed"),
-        }, col("race_result_surrogate_key"), "row_key"),
-        _violations(recon, {
+            "fastest_lap_within_laps": col("race_fastest_lap") > col("race_laps_completed")}),
+        (m.lap_reconciliation, "race_driver_surrogate_key", {
             "lap_mismatch_flag": _differs(col("lap_data_mismatch_flag"), lap_mismatch_flag(
                 col("laps_from_lap_times"), col("laps_from_results"))),
-            "lap_category_values": ~col("lap_match_category").isin(*LAP_MATCH_CATEGORIES),
-        }, col("race_driver_surrogate_key"), "row_key"),
-    ])
+            "lap_category_values": ~col("lap_match_category").isin(*LAP_MATCH_CATEGORIES)}),
+    ]
+    chosen = [(df, key, {name: bad for name, bad in conditions.items() if rules is None or name in rules})
+              for df, key, conditions in checks]
+    return _union([_violations(df, conditions, col(key), "row_key") for df, key, conditions in chosen if conditions])
 
 
-def qualifying_logic_checks(m: RaceModels) -> DataFrame:
-    """Best session, best time, sessions entered and progression flags of qualifying, rechecked."""
+def qualifying_logic_checks(m: RaceModels, rules: Collection[str] | None = None) -> DataFrame:
+    """Best session, best time, sessions entered and progression flags of qualifying, rechecked; with ``rules`` only these."""
     q = m.qualifying_best
     best, session = col("best_qualifying_time_milliseconds"), col("best_qualifying_session")
     times = {s: col(f"q{s[1]}_time_milliseconds") for s in ("Q1", "Q2", "Q3")}
@@ -82,12 +86,14 @@ def qualifying_logic_checks(m: RaceModels) -> DataFrame:
                  | (times["Q3"].isNotNull() & times["Q2"].isNull()))
     entered = sum((t.isNotNull().cast("int") for t in times.values()), F.lit(0))
     count_bad = _differs(col("qualifying_sessions_entered"), entered) | ~col("qualifying_sessions_entered").between(0, 3)
-    return _violations(q, {
+    conditions = {
         "best_session": best_bad,
         "qualified_flags": flags_bad,
         "sessions_entered": count_bad,
         "best_session_values": ~session.isin("Q1", "Q2", "Q3", "NONE") | session.isNull(),
-    }, col("qualify_id"), "qualify_id")
+    }
+    return _violations(q, {name: bad for name, bad in conditions.items() if rules is None or name in rules},
+                       col("qualify_id"), "qualify_id")
 
 
 def dimension_logic_checks(m: RaceModels, as_of: date | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ one-row aggregate; the report is the union of those rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -234,36 +235,39 @@ def quality_report(m: RaceModels, persist: bool = True) -> DataFrame:
 
 @dataclass(frozen=True)
 class TaggedCheck:
-    """A business rule with the tags under which it can be run: its subject and what kind of check it is."""
+    """A business rule with the tags under which it can be run: its subject and what kind of check it is.
+
+    ``violations`` gives the rows that break it; a ``grouped`` recheck takes the names of its rules and gives those of each.
+    ``reads`` names the models that are worth storing if other checks read them too.
+    """
     check_name: str
     subject: str
     kind: str
     severity: str
-    violations: Callable[[RaceModels], DataFrame]
+    violations: Callable[..., DataFrame]
+    reads: tuple[str, ...] = ()
+    grouped: bool = False
 
     @property
     def tags(self) -> tuple[str, ...]:
         return "f1", self.subject, self.kind
 
 
-def _recheck(name: str, recheck: Callable[[RaceModels], DataFrame]) -> Callable[[RaceModels], DataFrame]:
-    """One rule of a grouped recheck."""
-    return lambda m: recheck(m).where(col("rule_name") == name)
+LAPS, STOPS = ("lap_reconciliation",), ("stg_pit_stops", "pit_stop_rollup")
 
 
 TAGGED = [
-    TaggedCheck("rule_no_large_mismatch", "laps", "quality", "warn", rules.rule_no_large_mismatch),
-    TaggedCheck("rule_lap_rollup_ranges", "laps", "range_check", "warn", rules.rule_lap_rollup_ranges),
-    TaggedCheck("rule_pit_count_reconciles", "pit_stops", "consistency", "error", rules.rule_pit_count_reconciles),
-    TaggedCheck("rule_pit_lap_bounds", "pit_stops", "consistency", "error", rules.rule_pit_lap_bounds),
-    TaggedCheck("rule_pit_duration_ranges", "pit_stops", "range_check", "warn", rules.rule_pit_duration_ranges),
-    *(TaggedCheck(name, subject, kind, severity, _recheck(name, recheck)) for name, subject, kind, severity, recheck in (
-        ("lap_mismatch_flag", "laps", "consistency", "error", logic_checks.flag_consistency_checks),
-        ("lap_category_values", "laps", "accepted_values", "error", logic_checks.flag_consistency_checks),
-        ("best_session", "qualifying", "best_session", "error", logic_checks.qualifying_logic_checks),
-        ("qualified_flags", "qualifying", "flags", "warn", logic_checks.qualifying_logic_checks),
-        ("sessions_entered", "qualifying", "consistency", "error", logic_checks.qualifying_logic_checks),
-        ("best_session_values", "qualifying", "accepted_values", "error", logic_checks.qualifying_logic_checks))),
+    TaggedCheck("rule_no_large_mismatch", "laps", "quality", "warn", rules.rule_no_large_mismatch, LAPS),
+    TaggedCheck("rule_lap_rollup_ranges", "laps", "range_check", "warn", rules.rule_lap_rollup_ranges, LAPS),
+    TaggedCheck("rule_pit_count_reconciles", "pit_stops", "consistency", "error", rules.rule_pit_count_reconciles, STOPS),
+    TaggedCheck("rule_pit_lap_bounds", "pit_stops", "consistency", "error", rules.rule_pit_lap_bounds, STOPS),
+    TaggedCheck("rule_pit_duration_ranges", "pit_stops", "range_check", "warn", rules.rule_pit_duration_ranges, STOPS),
+    TaggedCheck("lap_mismatch_flag", "laps", "consistency", "error", logic_checks.flag_consistency_checks, LAPS, True),
+    TaggedCheck("lap_category_values", "laps", "accepted_values", "error", logic_checks.flag_consistency_checks, LAPS, True),
+    TaggedCheck("best_session", "qualifying", "best_session", "error", logic_checks.qualifying_logic_checks, grouped=True),
+    TaggedCheck("qualified_flags", "qualifying", "flags", "warn", logic_checks.qualifying_logic_checks, grouped=True),
+    TaggedCheck("sessions_entered", "qualifying", "consistency", "error", logic_checks.qualifying_logic_checks, grouped=True),
+    TaggedCheck("best_session_values", "qualifying", "accepted_values", "error", logic_checks.qualifying_logic_checks, grouped=True),
 ]
 
 
@@ -271,17 +275,22 @@ def checks_by_tag(m: RaceModels, tags: Sequence[str] | None = None) -> DataFrame
     """The business rules that carry one of ``tags``, reported once under each of these; without ``tags``, all under all.
 
     Only the chosen rules run, each once however many of its tags are chosen. Checks that pass have rows too.
+    Models that several chosen rules read are stored first, and the rules of one grouped recheck are counted together.
     """
     known = {tag for check in TAGGED for tag in check.tags}
     if unknown := set(tags or ()) - known:
         raise ValueError(f"no check has the tags {sorted(unknown)}; known are {sorted(known)}")
-    parts = []
-    for check in TAGGED:
-        chosen = [t for t in check.tags if tags is None or t in tags]
-        if chosen:
-            counted = _count_row("", check.check_name, "", check.violations(m), check.severity)
-            parts.append(counted.select(F.explode(F.array(*map(F.lit, chosen))).alias("tag"), "check_name", "failures", "severity"))
-    return grade(reduce(DataFrame.unionByName, parts))
+    chosen = [check for check in TAGGED if tags is None or set(check.tags) & set(tags)]
+    readers = Counter(model for check in chosen for model in check.reads)
+    m.materialize(*(model for model, n in readers.items() if n > 1))
+    counts = [_count_row("", check.check_name, "", check.violations(m), check.severity) for check in chosen if not check.grouped]
+    for recheck in dict.fromkeys(check.violations for check in chosen if check.grouped):
+        names = tuple(check.check_name for check in chosen if check.violations is recheck)
+        counts.append(_logic_counts("", recheck(m, names), names))
+    tagged = F.explode(F.filter(F.element_at(F.create_map(*[
+        part for check in chosen for part in (F.lit(check.check_name), F.array(*map(F.lit, check.tags)))]), col("check_name")),
+        lambda tag: F.lit(True) if tags is None else tag.isin(*tags)))
+    return grade(reduce(DataFrame.unionByName, counts).select(tagged.alias("tag"), "check_name", "failures", "severity"))
 
 
 # ---------------------------------------------------------------- raw source checks

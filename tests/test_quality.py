@@ -57,3 +57,30 @@ def test_only_checks_with_a_chosen_tag_run(spark, sf0001):
     assert sorted(map(tuple, chosen.collect())) == expected and len(expected) == 6
     with pytest.raises(ValueError):
         quality.checks_by_tag(models, ["lapz"])
+
+
+def test_tagged_checks_read_each_raw_table_once(spark, sf0001):
+    raw = read_sources(spark, sf0001)
+    read = {table: spark.sparkContext.accumulator(0) for table in ("lap_times", "pit_stops", "results", "qualifying")}
+
+    def counted(table):
+        seen = read[table]
+
+        def count(row):
+            seen.add(1)
+            return row
+        return spark.createDataFrame(raw[table].rdd.map(count), raw[table].schema)
+
+    found = quality.checks_by_tag(RaceModels(spark, raw=raw | {table: counted(table) for table in read})).collect()
+    assert len(found) == 33
+    assert {table: seen.value for table, seen in read.items()} == {table: raw[table].count() for table in read}
+
+
+def test_tagged_checks_count_faults_and_missing_keys(spark, sf0001):
+    models = RaceModels(spark, sf0001)
+    qualified = models.qualifying_best
+    # made up: sessions entered are miscounted, also for entries without ids
+    models.qualifying_best = qualified.withColumn("qualifying_sessions_entered", F.lit(9)).unionByName(
+        qualified.limit(1).withColumns({"qualify_id": F.lit(None).cast("bigint"), "qualifying_sessions_entered": F.lit(9)}))
+    found = quality.checks_by_tag(models, ["qualifying"]).where("check_name = 'sessions_entered'").collect()
+    assert [tuple(r) for r in found] == [("qualifying", "sessions_entered", qualified.count() + 1, "error", "error")]
