@@ -101,3 +101,14 @@ def test_values_that_name_a_record_are_not_shuffled_again(spark):
         lines = history.deliveries(table, rows)._jdf.queryExecution().executedPlan().toString().splitlines()
         partial = [line for line in lines if "partial_m" in line]
         assert partial and not any("raceId, raceId" in line or "driverId, driverId" in line for line in partial)
+
+
+def test_values_that_name_a_record_are_only_added_when_stored(spark, tmp_path):
+    raw = made_up_corrections(spark)
+    packed = history.deliveries("lap_times", raw["lap_times"]).schema["values"].dataType.names
+    assert packed == ["position", "time", "milliseconds"]
+    wh = Warehouse(spark, str(tmp_path))
+    history.record_changes(raw, wh, DAY[5])
+    stored = wh.read("history_lap_times")
+    assert stored.columns == [*history.RECORD, *history.VERSION, "raceId", "driverId", "lap", "position", "time", "milliseconds"]
+    assert stored.where("NOT (raceId <=> race_id AND driverId <=> competitor_id AND lap <=> item_number)").count() == 0
